@@ -59,22 +59,22 @@ def order_legs(
     """One row per order and place that it ships from, with the distance. Delivered orders by default.
 
     A leg has the number of its `items`, its `first_item` and the sums of the `summed` item columns.
-    Summing before the join leaves an order at most one row per seller location, however many items it has,
+    Summing before the join leaves an order at most one row per seller zip, however many items it has,
     so the join and the roll-up to orders can share one shuffle without a huge order swamping a task.
     """
     orders = shop.orders.where(is_delivered()) if orders is None else orders
     items = shop.items if items is None else items
     legs = (
-        items.join(locate(shop.sellers, centres, "seller"), "seller_id")
-        .groupBy("order_id", "seller_state", "seller_lat", "seller_lng")
+        items.join(shop.sellers, "seller_id")
+        .groupBy("order_id", "seller_state", "seller_zip_code_prefix")
         .agg(
             F.count("*").alias("items"),
             F.min("order_item_id").alias("first_item"),
             *(F.sum(name).alias(name) for name in summed),
         )
     )
-    destinations = locate(orders.join(shop.customers, "customer_id"), centres, "customer")
-    return with_distance(legs.join(destinations, "order_id"))
+    addressed = legs.join(orders.join(shop.customers, "customer_id"), "order_id")
+    return with_distance(with_coordinates(addressed, centres))
 
 
 def mean_item_distance() -> Column:

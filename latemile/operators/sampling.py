@@ -76,5 +76,5 @@ def in_fixed_order(frame: DataFrame, key: str, rows: int) -> DataFrame:
     of partitions follows from the number of rows and never from the cluster. It grows quickly at first, to
     put a small cluster to work, and then in step with the rows.
     """
-    partitions = max(math.ceil(math.sqrt(rows) / 40), math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+    partitions = max(math.ceil(math.sqrt(rows) / 20), math.ceil(rows / MAX_ROWS_PER_TASK), 1)
     return frame.repartition(partitions, key).sortWithinPartitions(key)

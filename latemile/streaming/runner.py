@@ -4,9 +4,11 @@ No job sets a watermark. A correction or an earlier review must count however la
 kept for good, and on the executors' disks rather than in their heaps.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from latemile.schema import Table
@@ -23,6 +25,7 @@ STATE_STORE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -85,13 +88,19 @@ def _start(stream: DataFrame, handle: BatchHandler, target: Warehouse, name: str
         .foreachBatch(lambda batch, batch_id: handle(batch, INITIAL_VERSION + batch_id + 1))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A stream copies the session's settings when it starts, so the session can have its own back at once.
-    conf = stream.sparkSession.conf
-    unset = [key for key in STATE_STORE_SETTINGS if conf.get(key, None) is None]
-    for key in unset:
-        conf.set(key, STATE_STORE_SETTINGS[key])
-    try:
+    with _state_on_disk(stream.sparkSession):
         return writer.start()
-    finally:
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Choose the state store unless the session has. A stream copies the settings as it starts."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in STATE_STORE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            conf.unset(key)
+            spark.conf.set(key, STATE_STORE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

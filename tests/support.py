@@ -1,20 +1,24 @@
 """Building small tables, and comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
 from latemile.schema import DECLARED_TABLES, Field, Table
+from latemile.sources.commits import Commit, CommitLog
 
 
 def arrow_table(table: Table, rows: Iterable[Sequence]) -> pa.Table:
@@ -31,6 +35,36 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stop_before_publishing(folder_name: str) -> Iterator[None]:
+    """Expect the block to stop, as a killed job would, just before it publishes a write to the named folder."""
+    publish = CommitLog.publish
+
+    def stop_there(log: CommitLog, commit: Commit) -> None:
+        if log.folder.endswith(f"/{folder_name}"):
+            raise RuntimeError("stopped on purpose")
+        publish(log, commit)
+
+    with patch.object(CommitLog, "publish", stop_there), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as database:
@@ -77,7 +111,7 @@ def _signature(table: pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a fraction cannot change the order."""
-    exact = [(value is None, value) for value in row if not isinstance(value, float | list | None)]
+    exact = [value for value in row if not isinstance(value, float | list)]
     return repr(exact), repr(row)
 
 
