@@ -176,7 +176,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="latemile", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Callable, *positionals: str, **choices: Sequence[str]) -> ArgumentParser:
+    def command(name: str, run: Callable, /, *positionals: str, **choices: Sequence[str]) -> ArgumentParser:
         added = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
         added.set_defaults(run=run)
         for argument, allowed in choices.items():

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
-from latemile.schema import DECLARED_TABLES, Field, Table
+from latemile.schema import DECLARED_TABLES, SOURCE_TABLES, Field, Table
 from latemile.sources.commits import Commit, CommitLog
 
 
@@ -67,13 +67,19 @@ def stop_before_publishing(folder_name: str) -> Iterator[None]:
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
-    with duckdb.connect() as database:
-        for name in DECLARED_TABLES:
-            path = Path(folder) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    with _duckdb_over(folder) as database:
         return pa.table(database.sql(sql))
 
 
+def export_csv(folder: str, delivery: Path) -> str:
+    """Have DuckDB write the source tables in a folder as a delivery of CSV files."""
+    delivery.mkdir()
+    with _duckdb_over(folder) as database:
+        for table in SOURCE_TABLES:
+            database.view(table.name).write_csv(str(delivery / f"{table.name}.csv"))
+    return str(delivery)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -97,6 +103,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def _duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for name in DECLARED_TABLES:
+        path = Path(folder) / f"{name}.parquet"
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return database
+
+
 def _value(field: Field, value: Any) -> Any:
     if isinstance(value, str) and isinstance(field.type, TimestampNTZType):
         return datetime.fromisoformat(value)
