@@ -56,7 +56,7 @@ def check_foreign_key(records: DataFrame, stored: TableStore) -> DataFrame:
         .where(F.isnotnull("text") & (is_link | is_parent_key))
         .select("record_id", "column_name", "table_name", "parent_table", "text")
     )
-    known = stored_keys(stored, PARENT_TABLES).union(values.where(~is_link).select("table_name", "text"))
+    known = stored_keys(stored, PARENT_TABLES).union(values.where(~is_link).select("table_name", "text").distinct())
     return (
         values.where(is_link)
         .join(known, ["parent_table", "text"], "left_anti")

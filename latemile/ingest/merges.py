@@ -28,7 +28,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The orders as they stand after a change log, without storing anything."""
-    return orders.join(updates, "order_id", "left_anti").unionByName(latest_updates(updates).drop("last_update_id"))
+    latest = latest_updates(updates).drop("last_update_id")
+    return orders.join(latest, "order_id", "left_anti").unionByName(latest)
 
 
 def newer_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:

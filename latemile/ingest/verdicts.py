@@ -94,7 +94,7 @@ def _dangling_records(sound: DataFrame, stored: TableStore, parents: Sequence[Ta
     for generation in filter(None, (secure, [table for table in parents if table not in secure])):
         names = [table.name for table in generation]
         delivered = sound.where(F.col("table_name").isin(names)).join(dangling, "record_id", "left_anti")
-        known = stored_keys(stored, generation).union(delivered.select("table_name", "key"))
+        known = stored_keys(stored, generation).union(delivered.select("table_name", "key").distinct())
         unmatched = links.where(F.col("parent_table").isin(names)).join(known, known.columns, "left_anti")
         dangling = as_lookup(union_all([dangling, unmatched.select(dangling.columns)]).distinct())
     return dangling

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from latemile.operators.dedupe import first_per_key
+from latemile.sources.scratch import ScratchTable, prefiltered
 
 # Earliest first. The later columns only break ties, so that the choice never depends on row order.
 REVIEW_ORDER = (
@@ -36,10 +37,12 @@ def first_reviews(reviews: DataFrame) -> DataFrame:
     return first_review_per_order(dedupe_review_ids(reviews))
 
 
-def reviews_concerning(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows that decide the first reviews of some orders: their own, and rivals for the same ids."""
-    own = reviews.join(orders, "order_id", "left_semi")
-    return reviews.join(own.select("review_id"), "review_id", "left_semi")
+def reviews_concerning(reviews: DataFrame, orders: ScratchTable) -> DataFrame:
+    """At least the rows that decide the first reviews of some orders: their own, and rivals for the same ids."""
+    if not orders.is_small():
+        return reviews
+    own_ids = ScratchTable(prefiltered(reviews, orders, "order_id").select("review_id").distinct())
+    return prefiltered(reviews, own_ids, "review_id")
 
 
 def _order_of(reviews: DataFrame) -> list[str]:

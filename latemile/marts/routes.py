@@ -78,9 +78,13 @@ def order_legs(
 
 
 def mean_item_distance() -> Column:
-    """Aggregate over legs: the mean of the known distances, each item counting once."""
-    measured_items = F.when(F.isnotnull("distance_km"), F.col("items"))
-    return F.sum(F.col("distance_km") * F.col("items")) / F.sum(measured_items)
+    """Aggregate over legs: the mean of the known distances, each item counting once.
+
+    The sum is decimal so that even its last digit is the same when a lost task runs again. Later steps
+    group and sort by this value.
+    """
+    travelled = F.sum((F.col("distance_km") * F.col("items")).cast("decimal(32,15)")).cast("double")
+    return travelled / F.sum(F.when(F.isnotnull("distance_km"), F.col("items")))
 
 
 def order_distances(shop: Marketplace, centres: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +13,23 @@ from latemile.sources.scratch import ScratchTable, as_lookup, materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges (`a`, `b`), with its `component`, named by its lowest node, and that one's `size`.
 
-    In each step every node joins the neighbour that hashes lowest, and edges inside the joined groups
+    In each step every node joins the lowest-hashing node that it can see, and edges inside the joined groups
     vanish. The graph shrinks by a constant factor each time, so a chain of n nodes takes about log n steps
     and all steps together cost a small multiple of the first. No node's neighbours are ever gathered.
     """
     graph = ScratchTable(_distinct_edges(edges))
     steps = []
     while not steps or graph.measured["rows"]:
-        leaders = ScratchTable(_choose_leaders(graph.frame, salt=len(steps)))
+        with graph as current:
+            leaders = ScratchTable(_choose_leaders(current.frame, salt=len(steps)))
+            graph = ScratchTable(_contract(current.frame, leaders.for_join()))
         steps.append(leaders.frame)
-        contracted = ScratchTable(_contract(graph.frame, leaders.for_join()))
-        graph.folder.remove()
-        graph = contracted
 
     # Walking back from the smallest graph joins each step's table once.
     labels = steps.pop()
     for leaders in reversed(steps):
-        later = labels.toDF("leader", "final")
-        labels = leaders.join(later, "leader", "left").select("node", F.coalesce("final", "leader").alias("leader"))
-    labels = materialize(labels)
+        followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
+        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return labels.join(as_lookup(components), "leader").drop("leader")
 
@@ -38,10 +40,31 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """The lowest-hashing node among each node and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(salt), end).alias("draw"), F.col(end).alias("id")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    """For each node, the lowest-hashing node that it reaches through the edges of any one Arrow batch.
+
+    That is at least itself and its neighbours. The smaller the graph has become, the further a batch reaches,
+    which saves the many last steps that would have little data left to work on.
+    """
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            draws = np.empty(len(ends.dictionary), np.int64)
+            draws[ends.indices] = np.concatenate([batch["a_draw"], batch["b_draw"]])
+            by_draw = np.argsort(draws)
+            links = np.argsort(by_draw)[ends.indices].reshape(2, -1)
+            root = np.arange(len(draws))
+            while (root[links[0]] != root[links[1]]).any():
+                np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_draw)
+            yield pa.record_batch({"node": nodes, "draw": draws[by_draw][root], "leader": nodes.take(root)})
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(salt), end) for end in "ab"})
+    offered = drawn.mapInArrow(offers, f"node {node_type}, draw bigint, leader {node_type}")
+    return offered.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

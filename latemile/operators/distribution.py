@@ -10,7 +10,7 @@ from latemile.operators.combine import literal_frame
 from latemile.operators.ordering import with_running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 4_000
 
 
 def describe(

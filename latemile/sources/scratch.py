@@ -58,10 +58,13 @@ class ScratchTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self._schema).parquet(self._path)
 
+    def is_small(self) -> bool:
+        """Whether the table, as measured, may be broadcast."""
+        return self.measured["rows"] <= MAX_BROADCAST_ROWS and self.folder.size() <= MAX_BROADCAST_BYTES
+
     def for_join(self) -> DataFrame:
-        """The rows as the smaller side of a join: broadcast if their measured size allows, else shuffled."""
-        small = self.measured["rows"] <= MAX_BROADCAST_ROWS and self.folder.size() <= MAX_BROADCAST_BYTES
-        return F.broadcast(self.frame) if small else self.frame
+        """The rows as the smaller side of a join: broadcast if they are small, and otherwise shuffled."""
+        return F.broadcast(self.frame) if self.is_small() else self.frame
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -76,3 +79,11 @@ def as_lookup(frame: DataFrame) -> DataFrame:
     a hot key. As a table it is broadcast if small, and otherwise adaptive execution splits the hot keys.
     """
     return ScratchTable(frame).for_join()
+
+
+def prefiltered(frame: DataFrame, wanted: ScratchTable, key: str) -> DataFrame:
+    """At least the rows of `frame` whose key is in `wanted`, to spare later steps the others.
+
+    If `wanted` is too large to broadcast, all rows pass: filtering would then cost a shuffle of its own.
+    """
+    return frame.join(F.broadcast(wanted.frame), key, "left_semi") if wanted.is_small() else frame

@@ -19,6 +19,7 @@ from latemile.marts.reviews import first_review_per_order, first_reviews, withou
 from latemile.operators.combine import union_all
 from latemile.operators.dedupe import first_per_key
 from latemile.schema import ORDERS, REVIEWS
+from latemile.sources.scratch import ScratchTable, prefiltered
 from latemile.sources.warehouse import TableStore, Warehouse
 from latemile.streaming.runner import INITIAL_VERSION, process_batches
 
@@ -40,12 +41,13 @@ def maintain_mart(orders: DataFrame, reviews: DataFrame, target: Warehouse, ever
         # A review that takes over an id changes its own order, and the order that had the id before.
         moved = unique_reviews.changes(version)
         new_orders = first_per_key(batch.where("is_order").select(ORDERS.columns), ORDERS.key, order_by=[])
-        touched = new_orders.select("order_id").union(moved.select("order_id")).union(moved.select("displaced_order_id"))
-        known_orders = mart.read_or_empty(new_orders, before=version).select(ORDERS.columns)
-        affected = known_orders.join(touched, "order_id", "left_semi").join(new_orders, "order_id", "left_anti")
-        their_reviews = unique_reviews.read().select(REVIEWS.columns).join(touched, "order_id", "left_semi")
-        rows = mart_rows(new_orders.unionByName(affected), first_review_per_order(their_reviews))
-        mart.merge(rows, ORDERS.key, version)
+        ids = new_orders.select("order_id").union(moved.select("order_id")).union(moved.select("displaced_order_id"))
+        with ScratchTable(ids.distinct()) as touched:
+            known_orders = mart.read_or_empty(new_orders, before=version).select(ORDERS.columns)
+            affected = known_orders.join(touched.for_join(), "order_id", "left_semi")
+            affected = new_orders.unionByName(affected.join(new_orders, "order_id", "left_anti"))
+            candidates = prefiltered(unique_reviews.read().select(REVIEWS.columns), touched, "order_id")
+            mart.merge(mart_rows(affected, first_review_per_order(candidates)), ORDERS.key, version)
 
     both = union_all([orders.withColumn("is_order", F.lit(True)), reviews.withColumn("is_order", F.lit(False))])
     return process_batches(both, update, target, LIVE_MART_TABLE, every)

@@ -80,6 +80,11 @@ def export_csv(folder: str, delivery: Path) -> str:
     return str(delivery)
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan, with the choices of adaptive execution if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -19,7 +19,7 @@ from latemile.operators.geometric_median import geometric_medians
 from latemile.operators.ordering import with_descending_rank, with_row_number, with_running_totals
 from latemile.operators.profile import frequent_values
 from latemile.operators.sampling import stratified_parts
-from tests.support import by_key, rows_of
+from tests.support import by_key, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -143,13 +143,15 @@ def test_roc_area_and_thresholds_equal_a_count_by_hand(spark, rng):
         assert list(sweep[pct].values()) == [pct, 400, len(positives), len(flagged), sum(flagged)]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, rng):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, rng, edges_per_batch):
     chain = [f"chain{number:03d}" for number in rng.sample(range(150), 150)]
     spokes = [f"spoke{number:03d}" for number in range(100)]
     edges = [*zip(chain, chain[1:]), *(("the hub", spoke) for spoke in spokes)]
     edges += [("x", "y"), ("y", "z"), ("z", "x"), ("y", "x"), ("loop", "loop")]
     expected = [(node, min(group), len(group)) for group in (chain, [*spokes, "the hub"], "xyz") for node in group]
-    assert rows_of(connected_components(literal_frame(spark, edges, "a string, b string"))) == sorted(expected)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        assert rows_of(connected_components(literal_frame(spark, edges, "a string, b string"))) == sorted(expected)
 
 
 def test_geometric_medians_of_awkward_shapes(spark, rng):
