@@ -31,9 +31,11 @@ def geometric_medians(points: DataFrame, starts: DataFrame, key: str, tolerance:
     settled = F.col("mean_offset") <= F.col("best.lower_bound") * (1 + tolerance)
     solve = _cell_solver(tolerance / 10)
     centres = as_lookup(starts.select(key, "x", "y"))
+    # With cells this narrow the gap is within the tolerance for any points at all.
+    finest = math.ceil(4 * math.pi / tolerance)
     results = []
     while True:
-        cells = _polar_cells(points, centres, key, sectors=FIRST_SECTORS << len(results))
+        cells = _polar_cells(points, centres, key, sectors=min(FIRST_SECTORS << len(results), finest))
         solved = cells.withColumn("best", solve("cells.dx", "cells.dy", "cells.points")).drop("cells")
         step = ScratchTable(solved, F.count_if(~settled).alias("unsettled"))
         results.append(step.frame.where(settled).select(key, "point_count", "x", "y", "mean_offset"))

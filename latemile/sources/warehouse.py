@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latemile.schema import DECLARED_TABLES
 from latemile.session import concurrently
 from latemile.sources.commits import CommitLog
+from latemile.sources.files import Location
 from latemile.sources.scratch import scratch_folder
 from latemile.sources.stored_tables import StoredTable
 
@@ -51,11 +52,11 @@ class Warehouse:
         return StoredTable(self.spark, self.path(name))
 
     def exists(self, name: str) -> bool:
-        return self.table(name).exists()
+        return self.table(name).exists() or Location(self.spark, self.path(f"{name}.parquet")).exists()
 
     def read(self, name: str) -> DataFrame:
         declared = DECLARED_TABLES.get(name)
-        if self.exists(name):
+        if self.table(name).exists():
             stored = self.table(name).read()
             return stored.select(declared.columns) if declared else stored
         reader = self.spark.read.schema(declared.schema) if declared else self.spark.read

@@ -145,8 +145,8 @@ def test_repeat_purchases_when_times_tie_and_run_backwards(spark, tmp_path):
 
     people = [f"person{number}" for number in range(150)]
     orders = [
-        (f"o{number}", rng.choice([people[0], *rng.sample(people, 2)]), "delivered", moment(), None, None, moment(), moment())
-        for number in range(900)
+        (f"o{number}", person, "delivered", moment(), None, None, moment(), moment())
+        for number, person in enumerate([people[0]] * 300 + rng.choices(people, k=600))
     ]
     folder = write_tables(tmp_path, {"customers": zip(people, people), "shop_orders": orders})
     expected = run_sql(folder, statement("repeat_purchase_by_lateness"))

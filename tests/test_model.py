@@ -62,13 +62,15 @@ def test_the_split_is_exact_and_orders_without_times_are_reported(spark, sample_
     assert report.skipped_orders == features["estimated_delivery_days"].null_count > 0
     for split, label, count, _, _ in rows_of(run_sql(sample_data, statement("class_balance_weights"))):
         assert ((scored.split == split) & (scored.is_late == label)).sum() == report.class_sizes[split][label] == count
-    assert rows_of(queries.stratified_split(spark, sample_data)) == sorted(zip(scored.order_id, scored.is_late, scored.split))
+    used_by_the_model = sorted(zip(scored.order_id, scored.is_late, scored.split))
+    assert rows_of(queries.stratified_split(spark, sample_data)) == used_by_the_model
 
 
 def test_the_evaluation_describes_the_test_predictions(scored, outputs):
     test = scored[scored.split == "test"]
     cells = by_key(outputs.read("late_model_confusion"), "actual_late", "predicted_late")
-    assert {cell: row["order_count"] for cell, row in cells.items()} == test.value_counts(["is_late", "predicted_late"]).to_dict()
+    counted = test.value_counts(["is_late", "predicted_late"]).to_dict()
+    assert {cell: row["order_count"] for cell, row in cells.items()} == counted
     scores = by_key(outputs.read("late_model_report"), "report_row")
     assert scores["late"]["recall_score"] == approx(cells[1, 1]["order_count"] / cells[1, 1]["actual_total"])
     assert scores["weighted_avg"]["recall_score"] == approx((test.is_late == test.predicted_late).mean())
@@ -96,8 +98,9 @@ def test_scores_depend_neither_on_layout_nor_on_test_rows_nor_on_saving(data, ou
 def test_the_saved_model_carries_the_median_distance(spark, sample_data, data, outputs):
     assert data.fill == approx(run_sql(sample_data, statement("median_order_distance"))["median"][0].as_py())
     model, unknown = load_model(spark, outputs.path("model")), data.orders.where("distance_km IS NULL")
-    assert rows_of(predictions(model, unknown)) == rows_of(predictions(model, unknown.fillna({"distance_km": data.fill})))
-    assert rows_of(predictions(model, unknown)) != rows_of(predictions(model, unknown.fillna({"distance_km": 0})))
+    scores = rows_of(predictions(model, unknown))
+    assert scores == rows_of(predictions(model, unknown.fillna({"distance_km": data.fill})))
+    assert scores != rows_of(predictions(model, unknown.fillna({"distance_km": 0})))
 
 
 def test_unshipped_and_streamed_orders_get_their_batch_scores(spark, sample_data, scored, outputs, target):
@@ -114,7 +117,8 @@ def test_unshipped_and_streamed_orders_get_their_batch_scores(spark, sample_data
     score_arriving_orders(read_stream(source, ORDERS), source, target, folder).awaitTermination()
     streamed = target.read(RISK_TABLE)
     assert_same_rows(streamed, expected.select(streamed.columns))
-    assert set(zip(scored.order_id, scored.late_probability)) < set(rows_of(streamed.select("order_id", "late_probability")))
+    in_training = set(zip(scored.order_id, scored.late_probability))
+    assert in_training < set(rows_of(streamed.select("order_id", "late_probability")))
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -131,7 +135,8 @@ def test_no_orders_give_empty_reports_but_never_replace_a_model(spark, empty_dat
     features = target.read(FEATURES_TABLE)
     nothing = TrainingData.from_features(features)
     assert rows_of(experiments.backtest(features)) == []
-    assert rows_of(experiments.depth_search(nothing, [2, 1], 2, QUICK).where("chosen")) == [(1, 0, None, None, None, True)]
+    depths = experiments.depth_search(nothing, [2, 1], 2, QUICK)
+    assert rows_of(depths.where("chosen")) == [(1, 0, None, None, None, True)]
     with pytest.raises(ValueError, match="no orders to train on"):
         jobs.fit_and_save(nothing, target.path("model"), QUICK)
 

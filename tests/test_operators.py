@@ -72,7 +72,8 @@ def test_describe_interpolates_like_numpy(spark, rng):
     described = by_key(describe(literal_frame(spark, rows, "name string, x double"), "x", ["name"]), "name")
     for name, values in groups.items():
         spread = np.percentile(values, [0, 25, 50, 75, 100])
-        assert list(described[name].values())[1:] == approx([len(values), np.mean(values), np.std(values, ddof=1), *spread])
+        expected = [len(values), np.mean(values), np.std(values, ddof=1), *spread]
+        assert list(described[name].values())[1:] == approx(expected)
     assert [described["worked"][name] for name in ("p25", "p50", "p75")] == [1.75, 2.5, 4.75]
     assert (described["single"]["stddev"], described["single"]["p75"]) == (None, 4)
 

@@ -1,6 +1,7 @@
 """Streams end where the batch queries do, whatever the batches, the order of arrival and the restarts."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -46,11 +47,11 @@ def run_roughly(start, inbox, target, tables, last_output):
 
     The first is repeated after all its writes were published, and the second is stopped before its last.
     """
-    shuffled = {table: random.Random(5).sample(rows, len(rows)) for table in tables for rows in [small_shop.TABLES[table.name]]}
 
     def deliver(batch):
-        for table, rows in shuffled.items():
-            inbox.deliver(table, rows[batch::3])
+        for table in tables:
+            rows = small_shop.TABLES[table.name]
+            inbox.deliver(table, random.Random(5).sample(rows, len(rows))[batch::3])
 
     def run():
         start(*map(inbox.stream, tables)).awaitTermination()
@@ -80,22 +81,21 @@ def run_roughly(start, inbox, target, tables, last_output):
     ids=["orders", "reviews", "late rate", "zips", "mart", "overdue"],
 )
 def test_a_kept_table_survives_restarts(spark, odd_data, inbox, target, job, tables, output, query):
-    run_roughly(lambda *streams: job(*streams, target), inbox, target, tables, output)
+    run_roughly(partial(job, target=target), inbox, target, tables, output)
     assert_same_rows(target.read(output), run_sql(odd_data, statement(query)))
     assert not any(spark.conf.get(key, None) for key in STATE_STORE_SETTINGS), "the session is left as it was"
 
 
 def test_headline_figures_count_no_update_twice(spark, odd_data, inbox, target):
-    def start(updates):
-        return mart.maintain_headline_figures(updates, Warehouse(spark, odd_data), target)
-
+    start = partial(mart.maintain_headline_figures, source=Warehouse(spark, odd_data), target=target)
     run_roughly(start, inbox, target, [ORDER_UPDATES], mart.LIVE_FIGURES_TABLE)
     figures = target.read(mart.LIVE_FIGURES_TABLE).drop("totals")
     assert_same_rows(figures, run_sql(odd_data, statement("stream_delivery_kpis")))
 
 
 def test_ingestion_appends_each_record_once(odd_data, inbox, target):
-    run_roughly(lambda records: landing.ingest_records(records, target), inbox, target, [LANDING_RECORDS], "ingested_quarantine")
+    start = partial(landing.ingest_records, target=target)
+    run_roughly(start, inbox, target, [LANDING_RECORDS], "ingested_quarantine")
     expected = run_sql(odd_data, statement("stream_landing_ingest"))
     assert_same_rows(landing.ingest_summary(target), expected)
     accepted = {row["table_name"]: row["accepted"] for row in expected.to_pylist() if row["accepted"]}

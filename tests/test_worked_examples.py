@@ -57,7 +57,8 @@ def test_days_are_counted_by_the_wall_clock_in_any_time_zone(spark, zone):
     ]
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         orders = with_lateness(spark.createDataFrame(arrow_table(ORDERS, rows), ORDERS.schema))
-        assert dict(rows_of(orders.select("order_id", "delivery_delay_days"))) == {"spring": 2, "autumn": 2, "summer": 1}
+        delays = dict(rows_of(orders.select("order_id", "delivery_delay_days")))
+    assert delays == {"spring": 2, "autumn": 2, "summer": 1}
 
 
 def test_display_texts_send_halves_to_the_even_digit(spark):
@@ -132,4 +133,5 @@ def test_a_delivery_is_never_followed_by_its_own_purchase(spark, tmp_path):
         order("next", "2018-01-09"),
     ]
     folder = write_tables(tmp_path, {"customers": [("c", "ann")], "shop_orders": orders})
-    assert rows_of(lateness.repeat_purchase_by_lateness(spark, folder)) == [(False, 1, 1, 100, 0.5), (True, 1, 1, 100, 6)]
+    repeats = lateness.repeat_purchase_by_lateness(spark, folder)
+    assert rows_of(repeats) == [(False, 1, 1, 100, 0.5), (True, 1, 1, 100, 6)]
