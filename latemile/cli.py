@@ -144,7 +144,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Fold a table's merged changes into one snapshot, and list the folders that are no longer read."""
+    """Fold a table's merged changes into one snapshot, and list the paths that are no longer read."""
     table = Warehouse(spark, options.folder).table(options.table)
     table.compact()
     print(*table.superseded(), sep="\n")

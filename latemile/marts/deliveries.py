@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from latemile.functions.delivery import delay_days, late_flag
 from latemile.marts.marketplace import Marketplace
 from latemile.marts.reviews import dedupe_review_ids, first_reviews, without_comments
+from latemile.operators.combine import union_all
 
 MART_TABLE = "orders_transformed"
 
@@ -25,8 +26,15 @@ def delivery_mart(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def orders_with_all_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Like the mart, but with one row for each of an order's reviews."""
-    return mart_rows(orders, dedupe_review_ids(reviews))
+    """Like the mart, but with one row for each of an order's reviews.
+
+    Spark cannot split a hot key on the optional side of an outer join, so this is an inner join plus the
+    orders that it misses.
+    """
+    flagged = with_lateness(orders)
+    reviewed = dedupe_review_ids(without_comments(reviews)).select("order_id").distinct()
+    with_reviews = flagged.join(dedupe_review_ids(reviews), "order_id")
+    return union_all([with_reviews, flagged.join(reviewed, "order_id", "left_anti")])
 
 
 def scored_orders(shop: Marketplace) -> DataFrame:

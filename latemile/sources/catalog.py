@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Catalog:
-    """A table store over one namespace. Whether a replacement is atomic is up to the table format."""
+    """A table store over one namespace. Whether a replacement is atomic is up to the table format.
+
+    With `order_buckets`, tables that have an order id are bucketed by it, and then join on it without a shuffle.
+    """
 
     spark: SparkSession
     namespace: str = "default"
+    order_buckets: int | None = None
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
@@ -19,5 +23,9 @@ class Catalog:
         return self.spark.table(f"{self.namespace}.{name}")
 
     def replace(self, name: str, frame: DataFrame) -> int:
-        frame.write.saveAsTable(f"{self.namespace}.{name}", mode="overwrite")
+        writer = frame.write
+        if self.order_buckets and "order_id" in frame.columns:
+            # Without the repartition every task would write a file for every bucket.
+            writer = frame.repartition(self.order_buckets, "order_id").write.bucketBy(self.order_buckets, "order_id")
+        writer.saveAsTable(f"{self.namespace}.{name}", mode="overwrite")
         return self.read(name).count()

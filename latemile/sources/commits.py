@@ -20,6 +20,11 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    @property
+    def marker(self) -> str:
+        folder, _, name = self.path.rpartition("/")
+        return f"{folder}/{MARKERS}/{name}"
+
 
 class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
@@ -42,8 +47,7 @@ class CommitLog:
         return self._commit(f"{version:08d}_{label}_{uuid.uuid4().hex[:8]}")
 
     def publish(self, commit: Commit) -> None:
-        name = commit.path.rpartition("/")[2]
-        Location(self.spark, f"{self.folder}/{MARKERS}/{name}").touch()
+        Location(self.spark, commit.marker).touch()
 
     def _commit(self, name: str) -> Commit:
         version, _, rest = name.partition("_")

@@ -74,17 +74,19 @@ class StoredTable:
         return rows
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading is a plain scan again."""
-        self._write(self.read(), SNAPSHOT, self._log.latest().version)
+        """Fold the changes into a new snapshot, so that reading is a plain scan again. Merges may go on meanwhile."""
+        latest = self._log.latest()
+        if latest:
+            self._write(self.read(before=latest.version + 1), SNAPSHOT, latest.version)
 
     def superseded(self) -> list[str]:
-        """Folders that are no longer read. Removing them is left to the operator.
+        """The markers and folders that are no longer read. Removing them is left to the operator.
 
         The version before the newest is still needed: a stream that stopped in a batch repeats it from there.
         """
         commits = self._log.commits()
         needed = self._live(before=commits[-1].version) if commits else []
-        return [commit.path for commit in commits if needed and commit < needed[0]]
+        return [path for commit in commits if needed and commit < needed[0] for path in (commit.marker, commit.path)]
 
     def _write(self, frame: DataFrame, label: str, version: int | None) -> int:
         if version is not None and self._find(label, version):

@@ -16,7 +16,7 @@ from latemile.sources.files import OwnFolder
 from latemile.sources.scratch import ScratchTable, checkpoint_folder
 from latemile.sources.stored_tables import PartitionedTable
 from latemile.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, rows_of, run_sql, stop_before_publishing
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, session_settings, stop_before_publishing
 
 
 @pytest.fixture
@@ -68,7 +68,7 @@ def test_changes_are_folded_into_a_snapshot_when_they_pile_up(target, pairs, mon
     assert table.superseded() == [], "the last batch may still be repeated"
     table.merge(pairs(c=3), ["row_id"], 3)
     assert rows_of(table.read()) == [("a", 2), ("b", 1), ("c", 3)]
-    assert len(table.superseded()) == 3
+    assert len(table.superseded()) == 2 * 3, "a marker and a folder for each of the first three merges"
     assert not [path for path in table.read().inputFiles() for old in table.superseded() if old in path]
 
 
@@ -118,6 +118,17 @@ def test_the_mart_job_runs_on_every_kind_of_store(request, spark, odd_data, targ
     assert_same_rows(store.read("late_mart"), run_sql(odd_data, statement("orders_transformed")))
 
 
+def test_bucketed_catalog_tables_join_on_the_order_without_a_shuffle(spark, odd_data):
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS bucketed")
+    catalog = Catalog(spark, "bucketed", order_buckets=4)
+    for name in ("shop_orders", "order_items"):
+        catalog.replace(name, Warehouse(spark, odd_data).read(name))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = catalog.read("shop_orders").join(catalog.read("order_items"), "order_id")
+        assert len(rows_of(joined)) == 17
+        assert "Exchange" not in executed_plan(joined)
+
+
 @pytest.mark.parametrize("name", ["order_items", "geolocation"])
 def test_database_tables_are_read_whole_over_several_connections(spark, tiny_data, database, name):
     original = Warehouse(spark, tiny_data).read(name)
