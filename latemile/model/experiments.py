@@ -3,11 +3,12 @@
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 from itertools import product
 from typing import Any
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latemile.functions.delivery import DELIVERED_AT, PURCHASED_AT
@@ -99,26 +100,30 @@ def backtest(
     spark = features.sparkSession
     orders = usable_orders(features).withColumn("month", month_start(F.col(PURCHASED_AT)))
     starts = [row["month"] for row in orders.select("month").distinct().orderBy(F.desc("month")).take(months)]
-    known = [(F.col("month") < start) & (F.col(DELIVERED_AT).cast("date") < start) for start in starts]
-    due = [F.col("month") == start for start in starts]
-    late = F.col(LABEL) == 1
-    counts = [F.array(*map(F.count_if, (train, train & late, test, test & late))) for train, test in zip(known, due)]
-    sizes = orders.agg(*counts).first() if starts else Row()
-
-    def fit(trial: int) -> tuple[PipelineModel, DataFrame] | None:
-        train_orders, train_late, test_orders, test_late = sizes[trial]
+
+    def known_before(start: date) -> Column:
+        return (F.col("month") < start) & (F.col(DELIVERED_AT).cast("date") < start)
+
+    def count(start: date) -> Row:
+        train, test, late = known_before(start), F.col("month") == start, F.col(LABEL) == 1
+        return orders.agg(*map(F.count_if, (train, train & late, test, test & late))).first()
+
+    sizes = dict(zip(starts, concurrently(spark, count, starts)))
+
+    def fit(start: date) -> tuple[PipelineModel, DataFrame] | None:
+        train_orders, train_late, test_orders, test_late = sizes[start]
         if not (0 < train_late < train_orders and 0 < test_late < test_orders):
             return None
-        train = orders.where(known[trial])
-        classes = {0: train_orders - train_late, 1: train_late}
-        return fit_forest(train, classes, distance_fill(train), settings), orders.where(due[trial])
+        train = orders.where(known_before(start))
+        model = fit_forest(train, {0: train_orders - train_late, 1: train_late}, distance_fill(train), settings)
+        return model, orders.where(F.col("month") == start)
 
     trials = literal_frame(
         spark,
-        [(trial, start, *sizes[trial]) for trial, start in enumerate(starts)],
+        [(trial, start, *sizes[start]) for trial, start in enumerate(starts)],
         "trial int, month_start date, train_orders bigint, train_late bigint, test_orders bigint, test_late bigint",
     )
-    return trials.join(_trial_scores(spark, range(len(starts)), fit), "trial", "left").drop("trial", "accuracy")
+    return trials.join(_trial_scores(spark, starts, fit), "trial", "left").drop("trial", "accuracy")
 
 
 def _trial_scores(

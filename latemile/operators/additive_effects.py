@@ -25,43 +25,19 @@ def additive_effects(frame: DataFrame, value: str, many: str, few: str, penalty:
     per member of `few`, solved by conjugate gradients with one scan of the per-member sums for each step.
     The effects of `many` never leave the executors, as a coefficient vector in MLlib would.
     """
-    spark = frame.sparkSession
-    members = materialize(
-        frame.groupBy(many, F.col(few).alias("level"))
-        .agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
-        .groupBy(many)
-        .agg(
-            F.sum("n").alias("observations"),
-            F.sum("sum").alias("total"),
-            F.collect_list(F.struct("level", "n", "sum")).alias("cells"),
-        )
-    )
-    shrunk = F.col("observations") + penalty
-
-    def per_level(rows: DataFrame, *amounts: Column) -> list:
-        sums = rows.select("*", F.inline("cells")).groupBy("level").agg(*map(F.sum, amounts))
-        found = sums.orderBy("level").limit(MAX_FEW_MEMBERS + 1).collect()
-        if len(found) > MAX_FEW_MEMBERS:
-            raise ValueError(f"{few} has more than {MAX_FEW_MEMBERS} values; pass it as the larger factor.")
-        return found
-
+    members = materialize(_sums_per_member(frame, value, many, few, penalty))
     n = F.col("n")
-    shares = [n * F.col(name) / shrunk for name in ("observations", "total", "n")]
-    totals = per_level(members, n, F.col("sum"), *shares)
-    if not totals:
-        return literal_frame(spark, [], EFFECTS_SCHEMA)
-    levels, *columns = zip(*totals)
-    count, total, absorbed_count, absorbed_total, absorbed_own = map(np.array, columns)
+    absorbed = [n * F.col(name) / F.col("penalised") for name in ("observations", "total", "n")]
+    levels, sums = _sums_per_level(members, n, F.col("sum"), *absorbed)
+    if not levels:
+        return literal_frame(frame.sparkSession, [], EFFECTS_SCHEMA)
+    count, total, absorbed_count, absorbed_total, absorbed_own = sums
     mean = float(total.sum() / count.sum())
 
-    def summed_over_cells(effects: np.ndarray) -> Column:
-        effect = F.from_json(F.lit(json.dumps(dict(zip(levels, effects.tolist())))), "map<string,double>")
-        return F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * effect[cell.level])
-
     def times_system(effects: np.ndarray) -> np.ndarray:
-        passed_on = members.withColumn("passed_on", summed_over_cells(effects) / shrunk)
-        absorbed = [row[1] for row in per_level(passed_on, n * F.col("passed_on"))]
-        return (count + penalty) * effects - absorbed
+        shifted = members.withColumn("shift", _level_effects(levels, effects) / F.col("penalised"))
+        _, (absorbed_effects,) = _sums_per_level(shifted, n * F.col("shift"))
+        return (count + penalty) * effects - absorbed_effects
 
     # No eigenvalue of the system is below the penalty, which turns a residual into a bound on the error.
     effects = _conjugate_gradients(
@@ -70,13 +46,42 @@ def additive_effects(frame: DataFrame, value: str, many: str, few: str, penalty:
         diagonal=count + penalty - absorbed_own,
         max_residual=MAX_ERROR * penalty,
     )
-    own_effect = (F.col("total") - F.col("observations") * mean - summed_over_cells(effects)) / shrunk
+    unexplained = F.col("total") - F.col("observations") * mean - _level_effects(levels, effects)
+    many_rows = members.select(F.lit(many), many, "observations", mean + unexplained / F.col("penalised"))
     few_rows = zip([few] * len(levels), levels, count.tolist(), (mean + effects).tolist())
-    return literal_frame(spark, few_rows, EFFECTS_SCHEMA).union(
-        members.select(F.lit(many), many, "observations", own_effect + mean)
+    return literal_frame(frame.sparkSession, few_rows, EFFECTS_SCHEMA).union(many_rows)
+
+
+def _sums_per_member(frame: DataFrame, value: str, many: str, few: str, penalty: float) -> DataFrame:
+    """One row per member of `many`, with one of its `cells` for each `level` of `few` that it occurs with."""
+    return (
+        frame.groupBy(many, F.col(few).alias("level"))
+        .agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+        .groupBy(many)
+        .agg(
+            F.sum("n").alias("observations"),
+            (F.sum("n") + penalty).alias("penalised"),
+            F.sum("sum").alias("total"),
+            F.collect_list(F.struct("level", "n", "sum")).alias("cells"),
+        )
     )
 
 
+def _sums_per_level(members: DataFrame, *amounts: Column) -> tuple[list[str], list[np.ndarray]]:
+    """The levels in sorted order, and for each amount its sums over their cells."""
+    sums = members.select("*", F.inline("cells")).groupBy("level").agg(*map(F.sum, amounts))
+    rows = sums.orderBy("level").take(MAX_FEW_MEMBERS + 1)
+    if len(rows) > MAX_FEW_MEMBERS:
+        raise ValueError(f"The smaller factor may have at most {MAX_FEW_MEMBERS} members.")
+    return [row[0] for row in rows], [np.array(column) for column in zip(*(row[1:] for row in rows))]
+
+
+def _level_effects(levels: list[str], effects: np.ndarray) -> Column:
+    """The effects of the levels, summed over a member's observations."""
+    effect = F.from_json(F.lit(json.dumps(dict(zip(levels, effects.tolist())))), "map<string,double>")
+    return F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * effect[cell.level])
+
+
 def _conjugate_gradients(
     times_system: Callable[[np.ndarray], np.ndarray],
     target: np.ndarray,

@@ -1,7 +1,8 @@
 """The Spark session that the jobs are tuned for, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,13 +11,18 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_ACTIONS = 12
+
 SETTINGS = {
     # Joins are laid out so that adaptive execution can split a hot seller, product, customer or order.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression dominates the time to build a plan.
+    # A job runs many small plans. These spare it recording a Python call site for each column expression,
+    # and compiling the same generated code again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -25,13 +31,20 @@ def build_session(app_name: str = "latemile", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_most: int = 12
-) -> list[Result]:
-    """Run a Spark action for each item at the same time, so that one's tail does not idle the cluster.
+@contextmanager
+def background(spark: SparkSession, at_most: int = MAX_CONCURRENT_ACTIONS) -> Iterator[Callable[..., Future]]:
+    """Gives `start(action, *arguments)`, which runs a Spark action in a thread. The block waits for all of them.
 
-    The caller's job group and tags carry over, so cancelling the caller cancels all of them.
+    The caller's job group and tags carry over, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max_workers=at_most) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_most: int = MAX_CONCURRENT_ACTIONS
+) -> list[Result]:
+    """Run a Spark action for each item at the same time, so that one's tail does not idle the cluster."""
+    with background(spark, at_most) as start:
+        running = [start(action, item) for item in items]
+    return [future.result() for future in running]

@@ -20,7 +20,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.ui.enabled": "false",
