@@ -72,6 +72,7 @@ def adjusted_score_gap(mart: DataFrame, customers: DataFrame) -> DataFrame:
             F.count(_scores(late=False)).alias("on_time"),
             mean_score(late=True).alias("late_mean"),
             mean_score(late=False).alias("on_time_mean"),
+            score_gap().alias("gap"),
         )
         .where((F.col("late") > 0) & (F.col("on_time") > 0))
     )
@@ -84,7 +85,7 @@ def adjusted_score_gap(mart: DataFrame, customers: DataFrame) -> DataFrame:
         total("late").alias("late_orders"),
         total("on_time").alias("on_time_orders"),
         (weighted("on_time_mean", "on_time") - weighted("late_mean", "late")).alias("raw_gap"),
-        (weighted("on_time_mean", "late") - weighted("late_mean", "late")).alias("adjusted_gap"),
+        weighted("gap", "late").alias("adjusted_gap"),
     )
 
 
