@@ -79,7 +79,8 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Sort the raw records of a delivery into typed rows and a quarantine."""
-    landing.sort_delivery(*_stores(spark, options))
+    source, target = _stores(spark, options)
+    landing.sort_delivery(source.read(LANDING_RECORDS.name), source, target)
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FRACTION_STEPS = 2.0**40
+
 
 def percent(part: str, whole: str) -> Column:
     """100 * part / whole, or null if there is no whole."""
@@ -19,6 +21,12 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def repeatable_sum(amount: Column) -> Column:
+    """Aggregate: a sum of up to eight million doubles that does not depend on their order, good to 1e-12 each."""
+    whole = F.floor(amount)
+    return F.sum(whole) + F.sum(((amount - whole) * FRACTION_STEPS).cast("bigint")) / FRACTION_STEPS
+
+
 def mean_score(late: bool) -> Column:
     """Aggregate: the mean review score of late or of on-time orders. A null flag is in neither."""
     return F.avg(F.when(F.col("is_late") == late, F.col("review_score")))

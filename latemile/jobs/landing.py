@@ -2,8 +2,9 @@
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from latemile.ingest.verdicts import full_verdicts, outputs, routed
-from latemile.schema import LANDING_RECORDS
 from latemile.sources.scratch import ScratchTable
 from latemile.sources.warehouse import TableStore, replace_all
 
@@ -13,13 +14,13 @@ LANDED_PREFIX = "landed_"
 VERDICTS_TABLE = "landed_verdicts"
 
 
-def sort_delivery(source: TableStore, target: TableStore) -> dict[str, int]:
+def sort_delivery(records: DataFrame, source: TableStore, target: TableStore) -> dict[str, int]:
     """Replace `landed_<table>` for each source table, `landed_quarantine` and `landed_verdicts`.
 
     The landed rows satisfy every constraint once they are added to the tables of `source`. Every other
     record is in the quarantine, with its raw text and one reason. Returns the rows written to each output.
     """
-    verdicts = full_verdicts(source.read(LANDING_RECORDS.name), source)
+    verdicts = full_verdicts(records, source)
     # Divided by output, the delivery is read once in all, not once for each table.
     with ScratchTable(routed(verdicts), partition_by=["output"]) as staged:
         tables = {LANDED_PREFIX + name: rows for name, rows in outputs(staged.frame).items()}

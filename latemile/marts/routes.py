@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from latemile.functions.delivery import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, is_delivered, late_label
 from latemile.functions.geo import SERVICE_AREA, BoundingBox, haversine_km, within_bounds
+from latemile.functions.measures import repeatable_sum
 from latemile.marts.marketplace import Marketplace
 from latemile.marts.zips import locate
 
 ORDER_COLUMNS = (PURCHASED_AT, PROMISED_AT, DELIVERED_AT, "order_status")
 ZIP_COLUMNS = ("customer_zip_code_prefix", "seller_zip_code_prefix")
 COORDINATES = ("customer_lat", "customer_lng", "seller_lat", "seller_lng")
+# Item ids are unique within an order, so no order has more items in this range than the range is long.
+USUAL_ITEM_IDS = (0, 1_000)
 
 
 def delivered_items(shop: Marketplace) -> DataFrame:
@@ -56,23 +59,20 @@ def order_legs(
     items: DataFrame | None = None,
     summed: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per order and place that it ships from, with the distance. Delivered orders by default.
+    """The items of orders, delivered ones by default, as legs from seller to buyer with their distance.
 
-    A leg has the number of its `items`, its `first_item` and the sums of the `summed` item columns.
-    Summing before the join leaves an order at most one row per seller zip, however many items it has,
-    so the join and the roll-up to orders can share one shuffle without a huge order swamping a task.
+    A leg has the number of its `items`, its `first_item` and the sums of the `summed` item columns. As a rule
+    it is one item. Items numbered outside `USUAL_ITEM_IDS` are first summed per seller zip, which bounds the
+    legs of any order. The join and the roll-up to orders can then share one shuffle, without a huge order
+    swamping a task and without ordinary ones paying for an aggregate.
     """
     orders = shop.orders.where(is_delivered()) if orders is None else orders
-    items = shop.items if items is None else items
-    legs = (
-        items.join(shop.sellers, "seller_id")
-        .groupBy("order_id", "seller_state", "seller_zip_code_prefix")
-        .agg(
-            F.count("*").alias("items"),
-            F.min("order_item_id").alias("first_item"),
-            *(F.sum(name).alias(name) for name in summed),
-        )
-    )
+    sold = (shop.items if items is None else items).join(shop.sellers, "seller_id")
+    origin = ["order_id", "seller_state", "seller_zip_code_prefix"]
+    is_usual = F.col("order_item_id").between(*USUAL_ITEM_IDS)
+    singles = sold.where(is_usual).select(*origin, F.lit(1), "order_item_id", *summed)
+    bundles = sold.where(~is_usual).groupBy(origin).agg(F.count("*"), F.min("order_item_id"), *map(F.sum, summed))
+    legs = singles.union(bundles).toDF(*origin, "items", "first_item", *summed)
     addressed = legs.join(orders.join(shop.customers, "customer_id"), "order_id")
     return with_distance(with_coordinates(addressed, centres))
 
@@ -80,10 +80,9 @@ def order_legs(
 def mean_item_distance() -> Column:
     """Aggregate over legs: the mean of the known distances, each item counting once.
 
-    The sum is decimal so that even its last digit is the same when a lost task runs again. Later steps
-    group and sort by this value.
+    Later steps group and sort by it, so even its last digit has to be the same when a lost task runs again.
     """
-    travelled = F.sum((F.col("distance_km") * F.col("items")).cast("decimal(32,15)")).cast("double")
+    travelled = repeatable_sum(F.col("distance_km") * F.col("items"))
     return travelled / F.sum(F.when(F.isnotnull("distance_km"), F.col("items")))
 
 

@@ -12,6 +12,8 @@ from latemile.operators.sampling import Parts, rounded_share, stratified_parts
 LABEL = "is_late"
 TRAIN = "train"
 TEST = "test"
+
+# A fifth of the orders is held out, and one seed governs both the split and the forest.
 TEST_SHARE = 0.2
 SEED = 42
 

@@ -50,7 +50,7 @@ def running_totals_by_slice(
 
 
 def with_row_number(frame: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in an order that has no ties."""
+    """Number all rows from 1 in an order that has no ties. `frame` is read twice, first for a sample."""
     counted = with_running_totals(frame.withColumn("_rows", F.lit(1)), order_by, ["_rows"])
     return counted.select(*frame.columns, (F.col("_rows_before") + 1).alias(name))
 

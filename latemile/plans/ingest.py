@@ -40,8 +40,8 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered record, after sorting them into typed tables and a quarantine."""
-    target = Warehouse.scratch(spark)
-    sort_delivery(Warehouse(spark, data_dir), target)
+    shop, target = Marketplace.at(spark, data_dir), Warehouse.scratch(spark)
+    sort_delivery(shop.landing_records, shop.store, target)
     return target.read(VERDICTS_TABLE)
 
 

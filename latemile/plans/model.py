@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latemile.jobs import model as jobs
 from latemile.marts import features
 from latemile.marts.marketplace import Marketplace
+from latemile.marts.zips import zip_lookup
 from latemile.model import dataset, evaluation, experiments, forest, logistic
 from latemile.sources.scratch import materialize
 from latemile.sources.warehouse import Warehouse
@@ -69,9 +70,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each order not yet shipped arrives late, from a saved model."""
-    source, target = Warehouse(spark, data_dir), Warehouse.scratch(spark)
-    jobs.fit_and_save(_training_data(spark, data_dir), target.path("model"))
-    jobs.score_unshipped(source, target, target.path("model"))
+    shop, target = Marketplace.at(spark, data_dir), Warehouse.scratch(spark)
+    centres = zip_lookup(shop.points)
+    jobs.fit_and_save(forest.TrainingData.from_tables(shop, centres), target.path("model"))
+    jobs.score_unshipped(shop.store, target, target.path("model"), centres)
     return target.read(jobs.UNSHIPPED_RISK_TABLE)
 
 
@@ -102,7 +104,7 @@ def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_data(spark: SparkSession, data_dir: str) -> forest.TrainingData:
-    return forest.TrainingData.from_features(_stored_features(spark, data_dir))
+    return forest.TrainingData.from_tables(Marketplace.at(spark, data_dir))
 
 
 def _held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from latemile.functions.timing import days_between, hours_between, seconds_betwe
 from latemile.marts.marketplace import Marketplace
 from latemile.operators.distribution import describe, sketch_percentiles
 from latemile.operators.ordering import with_row_number
+from latemile.sources.scratch import materialize
 
 DISTANCE_BAND_KM = 250
 UNKNOWN_BAND = -1
@@ -138,5 +139,5 @@ def rank_late_orders(mart: DataFrame) -> DataFrame:
     """Every late order, numbered from the worst delay to the mildest."""
     seconds = F.floor(seconds_between(F.col(PROMISED_AT), F.col(DELIVERED_AT))).alias("late_seconds")
     late = mart.where("is_late").select("order_id", seconds, "delivery_delay_days", "review_score")
-    ranked = with_row_number(late, [F.desc("late_seconds"), "order_id"], "late_rank")
+    ranked = with_row_number(materialize(late), [F.desc("late_seconds"), "order_id"], "late_rank")
     return ranked.select("order_id", "late_rank", "late_seconds", "delivery_delay_days", "review_score")

@@ -54,8 +54,8 @@ ITEMS = [
     ("o1", 4, "p5", "s1", None, 30, 3),
     ("o2", 1, "p1", "s1", "2018-01-02", None, None),
     ("o3", 1, None, "s1", "2018-01-02", 5, 0.5),
-    ("o4", 1, "p2", "s2", "2018-01-05", 99999999.99, 7),
-    ("o4", 2, "p2", "s2", "2018-01-01", 99999999.99, 7),
+    ("o4", -2, "p2", "s2", "2018-01-05", 99999999.99, 7),
+    ("o4", 5000, "p2", "s2", "2018-01-01", 99999999.99, 7),
     ("o4", 3, "p1", "s1", "2018-01-05", 1, 7),
     ("o5", 1, "p4", "s1", "2018-01-02", 40, 4),
     ("o5", 2, "gone", None, "2018-01-02", 40, 4),

@@ -24,7 +24,7 @@ def shop(spark, odd_data):
 
 
 def test_a_delivery_is_sorted_into_typed_rows_and_a_quarantine(shop, target):
-    written = [sort_delivery(shop.store, target) for _ in range(2)]
+    written = [sort_delivery(shop.landing_records, shop.store, target) for _ in range(2)]
     assert written[0] == written[1]
     assert sum(written[0].values()) == 2 * len(small_shop.LANDING_RECORDS), "each record once, and its verdict"
     assert rows_of(target.read("landed_products")) == [

@@ -14,8 +14,10 @@ from latemile.model import experiments
 from latemile.model.dataset import usable_orders
 from latemile.model.forest import ForestSettings, TrainingData, load_model, predictions, with_risk
 from latemile.plans import model as queries
+from latemile.plans import named_queries
 from latemile.plans.sql import statement
 from latemile.schema import ORDERS
+from latemile.session import concurrently
 from latemile.sources.scratch import materialize
 from latemile.sources.warehouse import Warehouse
 from latemile.streaming.alerts import RISK_TABLE, score_arriving_orders
@@ -171,6 +173,21 @@ def test_the_backtest_trains_only_on_outcomes_known_before_each_month(data):
     assert np.mean([row["roc_area"] for row in found.values()]) > 0.55
 
 
+def test_every_model_query_copes_with_a_handful_of_odd_orders(spark, odd_data):
+    expected_rows = {
+        "forest_depth_search": 3,
+        "late_delivery_model": 6,
+        "late_model_report": 5,
+        "late_model_confusion": 4,
+        "feature_importance": 11,
+        "distance_ablation": 3,
+        "score_unshipped_orders": 1,
+        "stream_late_risk": 8,
+    }
+    found = concurrently(spark, lambda name: len(rows_of(named_queries()[name](spark, odd_data))), expected_rows)
+    assert dict(zip(expected_rows, found)) == expected_rows
+
+
 def test_a_backtest_month_without_both_classes_has_no_scores(spark, odd_data):
     months = rows_of(queries.late_model_backtest(spark, odd_data))
     assert [row[1:] for row in months] == [(0, 0, 5, 2, None, None, None), (4, 2, 1, 0, None, None, None)]
