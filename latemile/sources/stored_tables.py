@@ -32,8 +32,8 @@ class StoredTable:
     def exists(self, before: int | None = None) -> bool:
         return bool(self._live(before))
 
-    def has_version(self, version: int) -> bool:
-        return any(commit.version == version for commit in self._log.commits())
+    def has_reached(self, version: int) -> bool:
+        return any(commit.version >= version for commit in self._log.commits())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version."""

@@ -49,7 +49,7 @@ def mirror_aggregate(
     table = target.table(name)
 
     def merge(batch: DataFrame, version: int) -> None:
-        if table.has_version(version):
+        if table.has_reached(version):
             # Spark saves its state while a batch is computed, so a repeated batch must be computed too.
             batch.write.format("noop").mode("append").save()
         else:
@@ -82,9 +82,13 @@ def process_batches(
 
 def _start(stream: DataFrame, handle: BatchHandler, target: Warehouse, name: str, every: str | None) -> StreamingQuery:
     """Run a batch `every` so often, such as "1 minute"; or without it, take in what has arrived and stop."""
+    checkpoint = target.path(f"_checkpoints/{name}")
+    if target.table(name).has_reached(INITIAL_VERSION + 1) and not Location(target.spark, checkpoint).exists():
+        # Batches would be numbered from the start again, and be mistaken for repeats.
+        raise RuntimeError(f"{name} has outlived its checkpoint {checkpoint}. Start afresh in a new folder.")
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", target.path(f"_checkpoints/{name}"))
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda batch, batch_id: handle(batch, INITIAL_VERSION + batch_id + 1))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -12,7 +12,7 @@ from tests.support import session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "latemile tests",
@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,8 @@ from unittest.mock import Mock
 import pytest
 
 from latemile.jobs.mart import refresh_mart
+from latemile.marts.features import order_features
+from latemile.marts.marketplace import Marketplace
 from latemile.operators.combine import literal_frame
 from latemile.plans.sql import statement
 from latemile.sources import scratch, stored_tables
@@ -15,7 +17,7 @@ from latemile.sources.database import Database
 from latemile.sources.files import OwnFolder
 from latemile.sources.scratch import ScratchTable, checkpoint_folder
 from latemile.sources.stored_tables import PartitionedTable
-from latemile.sources.warehouse import Warehouse
+from latemile.sources.warehouse import Warehouse, replace_all
 from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, session_settings, stop_before_publishing
 
 
@@ -97,6 +99,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
         checkpoint_folder(cluster)
 
 
+def test_a_local_session_gets_a_checkpoint_folder_only_if_it_has_none():
+    local = Mock(**{"conf.get.return_value": "/shared", "sparkContext.getCheckpointDir.return_value": None})
+    local.sparkContext.master = "local[2]"
+    assert checkpoint_folder(local) == "/shared"
+    local.sparkContext.setCheckpointDir.assert_not_called()
+    local.conf.get.return_value = None
+    checkpoint_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()
+
+
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
 def test_a_lookup_is_broadcast_only_within_its_limits(pairs, monkeypatch, limit):
     table = ScratchTable(pairs(a=1, b=2))
@@ -138,6 +150,12 @@ def test_database_tables_are_read_whole_over_several_connections(spark, tiny_dat
     assert rows_of(database.query(f"SELECT COUNT(*) AS n FROM {name}")) == [(rows,)]
 
 
+def test_features_can_be_built_straight_from_a_database(spark, odd_data, database):
+    names = ("shop_orders", "customers", "order_items", "products", "sellers", "geolocation")
+    replace_all(database, {name: Warehouse(spark, odd_data).read(name) for name in names})
+    assert_same_rows(order_features(Marketplace(database)), run_sql(odd_data, statement("order_features")))
+
+
 def test_rows_inserted_twice_by_a_repeated_task_are_never_published(database, pairs, monkeypatch):
     insert, doubled = Database._insert, [True, False, True, True, True]
     monkeypatch.setattr(

@@ -103,6 +103,12 @@ def test_ingestion_appends_each_record_once(odd_data, inbox, target):
     assert target.read("ingested_quarantine").count() == len(small_shop.LANDING_RECORDS) - sum(accepted.values())
 
 
+def test_a_stream_refuses_a_table_whose_checkpoint_is_gone(spark, inbox, target):
+    target.table(aggregates.ZIP_CENTROIDS_TABLE).merge(spark.range(1), ["id"], version=7)
+    with pytest.raises(RuntimeError, match="outlived its checkpoint"):
+        aggregates.maintain_zip_centroids(inbox.stream(GEOLOCATION), target)
+
+
 def test_an_order_falls_back_when_an_earlier_review_claims_its_id(inbox, target):
     running = mart.maintain_mart(inbox.stream(ORDERS), inbox.stream(REVIEWS), target, every="0 seconds")
 
