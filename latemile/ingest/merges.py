@@ -1,7 +1,8 @@
 """What new data changes in a stored table.
 
 Each function returns only the rows to write, with a `merge_action`. Applied to the merged table it
-returns nothing, which is what makes a repeated merge harmless.
+returns nothing, which is what makes a repeated merge harmless. Of the stored table it needs only the
+rows whose keys come in.
 """
 
 from collections.abc import Sequence
@@ -34,6 +35,8 @@ def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
 
 def newer_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The `latest_updates` that are newer than the `last_update_id` of their `stored` row, which they carry."""
+    if "last_update_id" not in stored.columns:
+        stored = stored.withColumn("last_update_id", F.lit(None).cast("bigint"))
     applied = F.col("stored.last_update_id")
     paired = with_stored_row(latest_updates(updates), stored, ORDERS.key)
     return paired.where(applied.isNull() | (F.col("last_update_id") > applied))

@@ -6,6 +6,7 @@ reads, all other jobs see the merged table.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,23 +28,20 @@ ITEM_LINEAGE = (CUSTOMERS, SELLERS, PRODUCTS, ORDERS, ITEMS)
 def merge_orders(updates: DataFrame, source: TableStore, target: Warehouse) -> StoredTable:
     """Bring every order to its newest state in a change log, whatever order the log's batches come in."""
     orders = source.read(ORDERS.name).withColumn("last_update_id", F.lit(None).cast("bigint"))
-    table = _working_copy(ORDERS, orders, target)
-    return _merge(ORDERS, table, order_changes(table.read(), updates))
+    return _merge(ORDERS, orders, updates, order_changes, target)
 
 
 def merge_items(records: DataFrame, source: TableStore, target: Warehouse) -> StoredTable:
     """Upsert the item records of a delivery that pass every check, and quarantine the others."""
     relevant = records.where(F.col("table_name").isin([table.name for table in ITEM_LINEAGE]))
     incoming = _admitted(ITEMS, full_verdicts(relevant, source, ITEM_LINEAGE), target)
-    table = _working_copy(ITEMS, source.read(ITEMS.name), target)
-    return _merge(ITEMS, table, item_changes(table.read(), incoming))
+    return _merge(ITEMS, source.read(ITEMS.name), incoming, item_changes, target)
 
 
 def merge_reviews(records: DataFrame, source: TableStore, target: Warehouse) -> StoredTable:
     """Add the review records of a delivery, keeping the earliest row of each id. Orders may follow later."""
     incoming = _admitted(REVIEWS, standalone_verdicts(records), target)
-    table = _working_copy(REVIEWS, dedupe_review_ids(source.read(REVIEWS.name)), target)
-    return _merge(REVIEWS, table, review_changes(table.read(), incoming).drop("displaced_order_id"))
+    return _merge(REVIEWS, dedupe_review_ids(source.read(REVIEWS.name)), incoming, review_changes, target)
 
 
 def _admitted(table: Table, verdicts: DataFrame, target: Warehouse) -> DataFrame:
@@ -55,13 +53,18 @@ def _admitted(table: Table, verdicts: DataFrame, target: Warehouse) -> DataFrame
     return sorted_out[table.name]
 
 
-def _working_copy(table: Table, rows: DataFrame, target: Warehouse) -> StoredTable:
+def _merge(
+    table: Table,
+    initial: DataFrame,
+    incoming: DataFrame,
+    find_changes: Callable[[DataFrame, DataFrame], DataFrame],
+    target: Warehouse,
+) -> StoredTable:
+    """Merge `incoming` into the working copy of a table, which starts as `initial` if there is none."""
     stored = target.table(table.name)
     if not stored.exists():
-        stored.replace(rows.withColumn("merge_action", F.lit(UNCHANGED)))
-    return stored
-
-
-def _merge(table: Table, stored: StoredTable, changes: DataFrame) -> StoredTable:
-    logger.info("Merged %d rows into %s", stored.merge(changes, table.key), table.name)
+        stored.replace(initial.withColumn("merge_action", F.lit(UNCHANGED)))
+    changes = find_changes(stored.read(among=incoming.select(*table.key).distinct()), incoming)
+    written = stored.merge(changes.select(*initial.columns, "merge_action"), table.key)
+    logger.info("Merged %d rows into %s", written, table.name)
     return stored

@@ -24,11 +24,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_stored_row(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add `stored`, the stored row with the same key as a struct, or null for a new key.
-
-    An outer join cannot broadcast the side it preserves. The semi join can, so when few rows come in,
-    the stored table is scanned but never shuffled.
-    """
-    key = list(key)
-    affected = stored.join(incoming.select(key), key, "left_semi")
-    return incoming.join(affected.select(*key, F.struct(*stored.columns).alias("stored")), key, "left")
+    """Add `stored`, the stored row with the same key as a struct, or null for a new key."""
+    return incoming.join(stored.select(*key, F.struct(*stored.columns).alias("stored")), list(key), "left")

@@ -35,24 +35,32 @@ class StoredTable:
     def has_reached(self, version: int) -> bool:
         return any(commit.version >= version for commit in self._log.commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version.
+
+        With `among`, only rows that equal one of its rows in its columns. They are picked out before the
+        changes are applied, so for a few of them the snapshot is scanned but never shuffled.
+        """
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"No table has been published in {self._log.folder}")
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None else rows.join(among, among.columns, "left_semi")
+
         base, *later = live
         key = live[-1].label.split(".")[1:]
         if not later or not key:
-            return self._scan(*live)
+            return wanted(self._scan(*live))
         changes = union_all(self._scan(each).withColumn("_version", F.lit(each.version)) for each in later)
-        untouched = self._scan(base).join(changes, key, "left_anti")
+        untouched = wanted(self._scan(base)).join(changes, key, "left_anti")
         if len(later) > 1:
             changes = latest_per_key(changes, key, "_version")
-        return union_all([changes.drop("_version"), untouched])
+        return union_all([wanted(changes.drop("_version")), untouched])
 
-    def read_or_empty(self, like: DataFrame, before: int | None = None) -> DataFrame:
-        """`read`, or no rows with the columns of `like` if nothing had been written."""
-        return self.read(before) if self.exists(before) else like.limit(0)
+    def read_or_empty(self, like: DataFrame, before: int, among: DataFrame | None = None) -> DataFrame:
+        """`read` with the columns of `like`, and no rows if nothing had been written."""
+        return self.read(before, among).select(like.columns) if self.exists(before) else like.limit(0)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that were merged or appended as a version."""

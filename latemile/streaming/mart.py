@@ -19,7 +19,7 @@ from latemile.marts.reviews import first_review_per_order, first_reviews, withou
 from latemile.operators.combine import union_all
 from latemile.operators.dedupe import first_per_key
 from latemile.schema import ORDERS, REVIEWS
-from latemile.sources.scratch import ScratchTable, prefiltered
+from latemile.sources.scratch import ScratchTable
 from latemile.sources.warehouse import TableStore, Warehouse
 from latemile.streaming.runner import INITIAL_VERSION, process_batches
 
@@ -35,7 +35,7 @@ def maintain_mart(orders: DataFrame, reviews: DataFrame, target: Warehouse, ever
 
     def update(batch: DataFrame, version: int) -> None:
         new_reviews = batch.where(~F.col("is_order")).select(REVIEWS.columns)
-        known_reviews = unique_reviews.read_or_empty(new_reviews, before=version)
+        known_reviews = unique_reviews.read_or_empty(new_reviews, version, new_reviews.select("review_id").distinct())
         unique_reviews.merge(review_changes(known_reviews, new_reviews), REVIEWS.key, version)
 
         # A review that takes over an id changes its own order, and the order that had the id before.
@@ -43,11 +43,11 @@ def maintain_mart(orders: DataFrame, reviews: DataFrame, target: Warehouse, ever
         new_orders = first_per_key(batch.where("is_order").select(ORDERS.columns), ORDERS.key, order_by=[])
         ids = new_orders.select("order_id").union(moved.select("order_id")).union(moved.select("displaced_order_id"))
         with ScratchTable(ids.distinct()) as touched:
-            known_orders = mart.read_or_empty(new_orders, before=version).select(ORDERS.columns)
-            affected = known_orders.join(touched.for_join(), "order_id", "left_semi")
-            affected = new_orders.unionByName(affected.join(new_orders, "order_id", "left_anti"))
-            candidates = prefiltered(unique_reviews.read().select(REVIEWS.columns), touched, "order_id")
-            mart.merge(mart_rows(affected, first_review_per_order(candidates)), ORDERS.key, version)
+            known_orders = mart.read_or_empty(new_orders, version, touched.for_join())
+            affected = new_orders.unionByName(known_orders.join(new_orders, "order_id", "left_anti"))
+            candidates = unique_reviews.read(among=touched.for_join() if touched.is_small() else None)
+            rows = mart_rows(affected, first_review_per_order(candidates.select(REVIEWS.columns)))
+            mart.merge(rows, ORDERS.key, version)
 
     both = union_all([orders.withColumn("is_order", F.lit(True)), reviews.withColumn("is_order", F.lit(False))])
     return process_batches(both, update, target, LIVE_MART_TABLE, every)
@@ -67,7 +67,8 @@ def maintain_headline_figures(
         figures.replace(_figures(outcomes.read().select(_counts("placed", "is_late", +1))), INITIAL_VERSION)
 
     def update(batch: DataFrame, version: int) -> None:
-        changed = newer_orders(outcomes.read(before=version), batch).select(
+        known = outcomes.read(before=version, among=batch.select("order_id").distinct())
+        changed = newer_orders(known, batch).select(
             "order_id",
             "last_update_id",
             F.lit(True).alias("placed"),
@@ -90,7 +91,7 @@ def _initial_outcomes(shop: Marketplace) -> DataFrame:
     """Each order's flag and score. An order that is not `placed` yet is here too if it has a review waiting."""
     orders = shop.orders.select("order_id", F.lit(True).alias("placed"), late_flag().alias("is_late"))
     scores = first_reviews(without_comments(shop.reviews)).select("order_id", "review_score")
-    return orders.join(scores, "order_id", "full").withColumn("last_update_id", F.lit(None).cast("bigint"))
+    return orders.join(scores, "order_id", "full")
 
 
 def _counts(placed: str, flag: str, sign: int) -> list[Column]:

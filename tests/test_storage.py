@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from latemile.jobs.mart import refresh_mart
 from latemile.marts.features import order_features
@@ -43,6 +44,17 @@ def test_merged_rows_hide_earlier_ones_and_old_versions_stay_readable(target, pa
     assert rows_of(table.read()) == [("z", 9)]
 
 
+def test_looking_rows_up_sees_only_current_ones_and_filters_before_it_shuffles(target, pairs, spark):
+    table = target.table("pairs")
+    table.replace(pairs(a=1, b=1, c=2))
+    table.merge(pairs(b=2, c=1), ["row_id"])
+    table.merge(pairs(c=3, d=1), ["row_id"])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = table.read(among=F.broadcast(pairs(wanted=1).select("value"))).select("row_id")
+        assert rows_of(found) == [("a",), ("d",)]
+        assert "LeftSemi" in executed_plan(found).rpartition("LeftAnti")[2]
+
+
 def test_a_version_is_written_only_once(target, pairs):
     table = target.table("pairs")
     for version in (1, 1, 2):
