@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FRACTION_STEPS = 2.0**40
+FRACTION_STEPS = 2.0**42
 
 
 def percent(part: str, whole: str) -> Column:
@@ -22,9 +22,12 @@ def total(amount: Column | str) -> Column:
 
 
 def repeatable_sum(amount: Column) -> Column:
-    """Aggregate: a sum of up to eight million doubles that does not depend on their order, good to 1e-12 each."""
+    """Aggregate: a sum of up to two million doubles that does not depend on their order.
+
+    Whole parts and fractions are added as integers, which moves each amount by about 1e-13 at most.
+    """
     whole = F.floor(amount)
-    return F.sum(whole) + F.sum(((amount - whole) * FRACTION_STEPS).cast("bigint")) / FRACTION_STEPS
+    return F.sum(whole) + F.sum(F.rint((amount - whole) * FRACTION_STEPS).cast("bigint")) / FRACTION_STEPS
 
 
 def mean_score(late: bool) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from latemile.functions.measures import repeatable_sum
 from latemile.operators.additive_effects import additive_effects
 from latemile.operators.classification import classification_report, confusion_matrix, ranking_scores, threshold_sweep
 from latemile.operators.combine import literal_frame
@@ -43,6 +44,13 @@ def test_first_per_key_takes_one_whole_row_whatever_the_layout(spark, rng):
         assert rows_of(firsts) == rows_of(first_per_key(firsts, ["key"], ["number"])) == expected
 
 
+def test_a_repeatable_sum_has_the_same_last_digit_in_any_order(spark, rng):
+    amounts = [rng.uniform(-100, 4000) for _ in range(500)]
+    orders = (amounts, sorted(amounts), amounts[::-1])
+    sums = {literal_frame(spark, zip(each), "x double").agg(repeatable_sum(F.col("x"))).first()[0] for each in orders}
+    assert list(sums) == [approx(math.fsum(amounts), rel=1e-15)]
+
+
 def test_running_totals_carry_across_slices_and_restart_per_group(spark, rng):
     rows = [(rng.choice(["hot", "hot", "cold", None]), place, rng.randrange(9)) for place in range(300)]
     frame = literal_frame(spark, rng.sample(rows, len(rows)), "team string, place int, n bigint")

@@ -180,6 +180,14 @@ def test_rows_inserted_twice_by_a_repeated_task_are_never_published(database, pa
     assert rows_of(database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("PAIRS",)]
 
 
+def test_a_database_may_have_its_own_name_for_a_table(spark, odd_data, database):
+    orders = Warehouse(spark, odd_data).read("shop_orders")
+    database.replace("purchases", orders)
+    renamed = Database.from_environment(spark, {"DB_URL": database.url, "DB_TABLES": "shop_orders=purchases"})
+    assert renamed.exists("shop_orders") and not database.exists("shop_orders")
+    assert_same_rows(renamed.read("shop_orders"), orders)
+
+
 def test_database_settings_come_from_the_environment(spark):
     # These credentials are made up for the test.
     environment = {"DB_HOST": "db.example", "DB_NAME": "shop", "DB_USER": "analyst", "DB_PASSWORD": "p@ss/word"}
