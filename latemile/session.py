@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark would otherwise report only average sizes, and hide the hot one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A job runs many small plans. These spare it recording a Python call site for each column expression,
     # and compiling the same generated code again.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
