@@ -90,8 +90,9 @@ def _dangling_records(sound: DataFrame, stored: TableStore, parents: Sequence[Ta
     """
     links = field_values(sound).where(F.isnotnull("text"))
     secure = [table for table in parents if not table.foreign_keys or table is PRODUCTS]
+    dependent = [table for table in parents if table not in secure]
     dangling = sound.select("record_id", "table_name").limit(0)
-    for generation in filter(None, (secure, [table for table in parents if table not in secure])):
+    for generation in filter(None, (secure, dependent)):
         names = [table.name for table in generation]
         delivered = sound.where(F.col("table_name").isin(names)).join(dangling, "record_id", "left_anti")
         known = stored_keys(stored, generation).union(delivered.select("table_name", "key").distinct())

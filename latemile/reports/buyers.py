@@ -49,6 +49,7 @@ def repeat_purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
     within_day = _find_next_purchase(_timeline(orders, customers), day)
     whole_day = _newest_first(day).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     purchases_before = F.sum("purchases").over(whole_day) - F.sum("purchases").over(_newest_first(day))
+    # Two purchases of a day are kept, since the first may be the waiting delivery's own.
     days = (
         within_day.withColumn("purchases_before", purchases_before)
         .where(F.isnull("bought_at") | (F.col("purchases_before") < 2))
@@ -77,6 +78,7 @@ def _timeline(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each person's purchases (`bought_at` is set) and deliveries (`is_late` is set), counted per moment.
 
     `own_purchase` marks a delivery that is recorded before its own purchase, which must not follow it.
+    `days_into_day` sums the deliveries' times of day, so that rows can be merged and still tell the total wait.
     """
     purchased, delivered = F.col(PURCHASED_AT), F.col(DELIVERED_AT)
     events = F.stack(
@@ -97,7 +99,10 @@ def _timeline(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _find_next_purchase(events: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Fill in `days_to_next`, summed over a row's deliveries, where a later purchase shares `within`."""
+    """Fill in `days_to_next`, summed over a row's deliveries, where a later purchase shares `within`.
+
+    Going back in time, each row learns the `nearest` later purchase and the `second` nearest.
+    """
     later = _newest_first(within).rowsBetween(Window.unboundedPreceding, -1)
     after_this = F.when(F.col("purchases") > 1, F.col("at")).when(F.col("purchases") == 1, F.col("nearest"))
     next_purchase = F.when(F.col("nearest") == F.col("own_purchase"), F.col("second")).otherwise(F.col("nearest"))

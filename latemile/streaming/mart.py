@@ -45,6 +45,7 @@ def maintain_mart(orders: DataFrame, reviews: DataFrame, target: Warehouse, ever
         with ScratchTable(ids.distinct()) as touched:
             known_orders = mart.read_or_empty(new_orders, version, touched.for_join())
             affected = new_orders.unionByName(known_orders.join(new_orders, "order_id", "left_anti"))
+            # A shuffled filter would bring all reviews of an order together before they are reduced to one.
             candidates = unique_reviews.read(among=touched.for_join() if touched.is_small() else None)
             rows = mart_rows(affected, first_review_per_order(candidates.select(REVIEWS.columns)))
             mart.merge(rows, ORDERS.key, version)

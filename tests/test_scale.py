@@ -69,6 +69,7 @@ def as_if_large(spark, monkeypatch, many_partitions):
         ("category_lateness", {"product_id"}),
         ("repeat_purchase_by_lateness", {"customer_id"}),
         ("adjusted_score_gap", {"customer_id"}),
+        ("orders_with_all_reviews", {"order_id"}),
         ("seller_scorecard", set()),
         ("stored_key_audit", set()),
         ("incremental_mart_refresh", set()),
