@@ -17,6 +17,7 @@ from latemile.marts.marketplace import Marketplace
 from latemile.model.experiments import CANDIDATE_DEPTHS
 from latemile.model.forest import ForestSettings
 from latemile.plans import named_queries
+from latemile.reports.dashboard import status_summary
 from latemile.schema import GEOLOCATION, LANDING_RECORDS, ORDER_UPDATES, ORDERS, REVIEWS
 from latemile.session import build_session
 from latemile.sources.catalog import Catalog
@@ -91,8 +92,10 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def _mart(spark: SparkSession, options: Namespace) -> None:
-    """Replace the delivery mart."""
-    mart.refresh_mart(*_stores(spark, options), options.table)
+    """Replace the delivery mart, and print a summary of what was stored."""
+    source, target = _stores(spark, options)
+    mart.refresh_mart(source, target, options.table)
+    status_summary(target.read(options.table)).show()
 
 
 def _update_mart(spark: SparkSession, options: Namespace) -> None:
