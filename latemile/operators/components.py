@@ -7,21 +7,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latemile.sources.scratch import ScratchTable, as_lookup, materialize
+from latemile.operators.hot_groups import join_groups
+from latemile.shipping import ship_library
+from latemile.sources.scratch import ScratchTable, materialize
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each `node` of the edges (`a`, `b`), with its `component`, named by its lowest node, and that one's `size`.
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each `node` of the edges (`a`, `b`), with its `component`, named by its lowest node, and that one's `size`."""
+    labels = component_leaders(edges, edges_per_task)
+    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_groups(labels, components, "leader", "size").drop("leader")
+
+
+def component_leaders(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each `node` of the edges (`a`, `b`), with the `leader` that it shares with all nodes connected to it.
 
     In each step every node joins the lowest-hashing node that it can see, and edges inside the joined groups
     vanish. The graph shrinks by a constant factor each time, so a chain of n nodes takes about log n steps
     and all steps together cost a small multiple of the first. No node's neighbours are ever gathered.
     """
+    ship_library(edges.sparkSession)
     graph = ScratchTable(_distinct_edges(edges))
     steps = []
     while not steps or graph.measured["rows"]:
         with graph as current:
-            leaders = ScratchTable(_choose_leaders(current.frame, salt=len(steps)))
+            tasks = current.measured["rows"] // edges_per_task + 1
+            leaders = ScratchTable(_choose_leaders(current.frame.coalesce(tasks), len(steps), edges_per_task))
             graph = ScratchTable(_contract(current.frame, leaders.for_join()))
         steps.append(leaders.frame)
 
@@ -30,8 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(steps):
         followed = leaders.join(labels.toDF("leader", "final"), "leader", "left")
         labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
-    components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(as_lookup(components), "leader").drop("leader")
+    return labels
+
+
+def lowest_reachable(links: np.ndarray, nodes: int) -> np.ndarray:
+    """Within one task: for nodes numbered from 0 and links given as two rows, the lowest node that each reaches."""
+    root = np.arange(nodes)
+    while (root[links[0]] != root[links[1]]).any():
+        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -39,25 +61,20 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return between_two.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
-    """For each node, the lowest-hashing node that it reaches through the edges of any one Arrow batch.
+def _choose_leaders(edges: DataFrame, salt: int, edges_per_task: int) -> DataFrame:
+    """For each node, the lowest-hashing node that it reaches through the edges that any one task holds at a time.
 
-    That is at least itself and its neighbours. The smaller the graph has become, the further a batch reaches,
+    That is at least itself and its neighbours. The smaller the graph has become, the further a task reaches,
     which saves the many last steps that would have little data left to work on.
     """
 
     def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches, edges_per_task):
             ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
             draws = np.empty(len(ends.dictionary), np.int64)
             draws[ends.indices] = np.concatenate([batch["a_draw"], batch["b_draw"]])
             by_draw = np.argsort(draws)
-            links = np.argsort(by_draw)[ends.indices].reshape(2, -1)
-            root = np.arange(len(draws))
-            while (root[links[0]] != root[links[1]]).any():
-                np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = lowest_reachable(np.argsort(by_draw)[ends.indices].reshape(2, -1), len(draws))
             nodes = ends.dictionary.take(by_draw)
             yield pa.record_batch({"node": nodes, "draw": draws[by_draw][root], "leader": nodes.take(root)})
 
@@ -67,6 +84,18 @@ def _choose_leaders(edges: DataFrame, salt: int) -> DataFrame:
     return offered.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about the given size."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= rows:
+            yield pa.concat_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)

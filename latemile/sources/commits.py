@@ -47,7 +47,7 @@ class CommitLog:
         return self._commit(f"{version:08d}_{label}_{uuid.uuid4().hex[:8]}")
 
     def publish(self, commit: Commit) -> None:
-        Location(self.spark, commit.marker).touch()
+        Location(self.spark, commit.marker).create()
 
     def _commit(self, name: str) -> Commit:
         version, _, rest = name.partition("_")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -38,9 +39,10 @@ class Location:
     def size(self) -> int:
         return self._system.getContentSummary(self._path).getLength()
 
-    def touch(self) -> None:
-        """Create an empty file, and fail if there is one already."""
-        self._system.create(self._path, False).close()
+    def create(self, content: bytes = b"") -> None:
+        """Create a small file, and fail if there is one already."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
 
     def _statuses(self) -> list:
         return list(self._system.listStatus(self._path)) if self.exists() else []

@@ -160,7 +160,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, rng, edges_per_batc
     edges += [("x", "y"), ("y", "z"), ("z", "x"), ("y", "x"), ("loop", "loop")]
     expected = [(node, min(group), len(group)) for group in (chain, [*spokes, "the hub"], "xyz") for node in group]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
-        assert rows_of(connected_components(literal_frame(spark, edges, "a string, b string"))) == sorted(expected)
+        components = connected_components(literal_frame(spark, edges, "a string, b string"), edges_per_batch)
+        assert rows_of(components) == sorted(expected)
 
 
 def test_geometric_medians_of_awkward_shapes(spark, rng):
