@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from latemile.ingest.verdicts import full_verdicts, outputs, routed
-from latemile.sources.scratch import ScratchTable
+from latemile.sources.scratch import ScratchTable, scratch_scope
 from latemile.sources.warehouse import TableStore, replace_all
 
 logger = logging.getLogger(__name__)
@@ -14,6 +14,7 @@ LANDED_PREFIX = "landed_"
 VERDICTS_TABLE = "landed_verdicts"
 
 
+@scratch_scope()
 def sort_delivery(records: DataFrame, source: TableStore, target: TableStore) -> dict[str, int]:
     """Replace `landed_<table>` for each source table, `landed_quarantine` and `landed_verdicts`.
 

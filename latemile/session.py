@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,10 +38,14 @@ def build_session(app_name: str = "latemile", settings: Mapping[str, str] | None
 def background(spark: SparkSession, at_most: int = MAX_CONCURRENT_ACTIONS) -> Iterator[Callable[..., Future]]:
     """Gives `start(action, *arguments)`, which runs a Spark action in a thread. The block waits for all of them.
 
-    The caller's job group and tags carry over, so cancelling the caller cancels them too.
+    The caller's job group, tags and scratch scope carry over, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max_workers=at_most) as pool:
-        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+        def start(action: Callable, *arguments: object) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
+        yield start
 
 
 def concurrently(

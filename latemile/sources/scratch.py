@@ -1,12 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and gives the optimizer a
-true size to plan joins with. All of them are removed when the application ends.
+true size to plan joins with. A job removes its own once it has published, and all others go when the
+application ends.
 """
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from latemile.sources.parquet import write_parquet
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -35,6 +40,14 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(spark, f"{checkpoint_folder(spark)}/latemile-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made in a block, or in a decorated job, at its end. Its results must not read them."""
+    with ExitStack() as tables:
+        tables.callback(_scope.reset, _scope.set(tables))
+        yield
+
+
 class ScratchTable:
     """A DataFrame computed once and written down.
 
@@ -45,6 +58,8 @@ class ScratchTable:
     def __init__(self, source: DataFrame, *measures: Column, partition_by: Sequence[str] = ()):
         spark = source.sparkSession
         self.folder = scratch_folder(spark)
+        if scope := _scope.get():
+            scope.push(self)
         self._path, self._schema = f"{self.folder.path}/rows", source.schema
         self.measured = write_parquet(source, self._path, *measures, partition_by=partition_by)
         self.frame = self.read(spark)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latemile.schema import Table
 from latemile.sources.files import Location
-from latemile.sources.scratch import ScratchTable
+from latemile.sources.scratch import ScratchTable, scratch_scope
 from latemile.sources.warehouse import Warehouse
 
 # Batch n writes version n + 1 of its tables, which leaves this one for what a table starts from.
@@ -74,8 +74,8 @@ def process_batches(
     """
 
     def stage(batch: DataFrame, version: int) -> None:
-        with ScratchTable(batch, partition_by=partition_by) as staged:
-            handle(staged.read(target.spark), version)
+        with scratch_scope():
+            handle(ScratchTable(batch, partition_by=partition_by).read(target.spark), version)
 
     return _start(stream, stage, target, name, every)
 
