@@ -1,7 +1,7 @@
 """Building small tables, and comparing results with DuckDB."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, TimestampNTZType
 
@@ -85,6 +85,19 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show `watch` every frame that is written as Parquet in a block. A job's result reveals none of their plans."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments: Any, **options: Any) -> None:
+        watch(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
