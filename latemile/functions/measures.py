@@ -22,12 +22,13 @@ def total(amount: Column | str) -> Column:
 
 
 def repeatable_sum(amount: Column) -> Column:
-    """Aggregate: a sum of up to two million doubles that does not depend on their order.
+    """Aggregate: a sum of doubles that does not depend on their order.
 
     Whole parts and fractions are added as integers, which moves each amount by about 1e-13 at most.
     """
     whole = F.floor(amount)
-    return F.sum(whole) + F.sum(F.rint((amount - whole) * FRACTION_STEPS).cast("bigint")) / FRACTION_STEPS
+    steps = F.rint((amount - whole) * FRACTION_STEPS).cast("bigint")
+    return F.sum(whole) + F.sum(steps.cast("decimal(20,0)")).cast("double") / FRACTION_STEPS
 
 
 def mean_score(late: bool) -> Column:

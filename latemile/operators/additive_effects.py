@@ -1,18 +1,14 @@
-"""Ridge regression of a value on two categorical factors, one of which may have any number of members."""
+"""Ridge regression of a value on two categorical factors, each of which may have any number of members."""
 
-import json
-from collections.abc import Callable
+import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latemile.operators.combine import literal_frame
-from latemile.sources.scratch import materialize
+from latemile.sources.scratch import ScratchTable
 
-EFFECTS_SCHEMA = "factor string, member string, observations bigint, adjusted double"
-MAX_FEW_MEMBERS = 10_000
 MAX_ERROR = 1e-6
+MAX_STEPS_WITHOUT_PROGRESS = 50
 
 
 def additive_effects(frame: DataFrame, value: str, many: str, few: str, penalty: float) -> DataFrame:
@@ -22,78 +18,82 @@ def additive_effects(frame: DataFrame, value: str, many: str, few: str, penalty:
     value, the mean plus its effect. No column may be null.
 
     Given the effects of `few`, each effect of `many` has a closed form. Substituting it leaves one equation
-    per member of `few`, solved by conjugate gradients with one scan of the per-member sums for each step.
-    The effects of `many` never leave the executors, as a coefficient vector in MLlib would.
+    per member of `few`, here called a level, and conjugate gradients solve those. All effects stay in tables,
+    where a coefficient vector in MLlib would not. Only three sums per step are collected.
     """
-    members = materialize(_sums_per_member(frame, value, many, few, penalty))
-    n = F.col("n")
-    absorbed = [n * F.col(name) / F.col("penalised") for name in ("observations", "total", "n")]
-    levels, sums = _sums_per_level(members, n, F.col("sum"), *absorbed)
-    if not levels:
-        return literal_frame(frame.sparkSession, [], EFFECTS_SCHEMA)
-    count, total, absorbed_count, absorbed_total, absorbed_own = sums
-    mean = float(total.sum() / count.sum())
-
-    def times_system(effects: np.ndarray) -> np.ndarray:
-        shifted = members.withColumn("shift", _level_effects(levels, effects) / F.col("penalised"))
-        _, (absorbed_effects,) = _sums_per_level(shifted, n * F.col("shift"))
-        return (count + penalty) * effects - absorbed_effects
-
-    # No eigenvalue of the system is below the penalty, which turns a residual into a bound on the error.
-    effects = _conjugate_gradients(
-        times_system,
-        target=(total - absorbed_total) - mean * (count - absorbed_count),
-        diagonal=count + penalty - absorbed_own,
-        max_residual=MAX_ERROR * penalty,
+    sums = frame.groupBy(F.col(many).alias("member"), F.col(few).alias("level")).agg(
+        F.count("*").alias("n"), F.sum(value).alias("sum")
     )
-    unexplained = F.col("total") - F.col("observations") * mean - _level_effects(levels, effects)
-    many_rows = members.select(F.lit(many), many, "observations", mean + unexplained / F.col("penalised"))
-    few_rows = zip([few] * len(levels), levels, count.tolist(), (mean + effects).tolist())
-    return literal_frame(frame.sparkSession, few_rows, EFFECTS_SCHEMA).union(many_rows)
-
-
-def _sums_per_member(frame: DataFrame, value: str, many: str, few: str, penalty: float) -> DataFrame:
-    """One row per member of `many`, with one of its `cells` for each `level` of `few` that it occurs with."""
-    return (
-        frame.groupBy(many, F.col(few).alias("level"))
-        .agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
-        .groupBy(many)
+    stored = ScratchTable(
+        sums.withColumn("penalised", F.sum("n").over(Window.partitionBy("member")) + penalty),
+        F.zeroifnull(F.try_divide(F.sum("sum"), F.sum("n"))).alias("mean"),
+    )
+    mean, n = stored.measured["mean"], F.col("n")
+    cells = stored.frame.withColumn("sum", F.col("sum") - n * mean)
+    levels = _solve(cells, penalty)
+    unexplained = F.sum(F.col("sum") - n * F.col("effect"))
+    members = (
+        cells.join(levels.for_join(), "level")
+        .groupBy(F.lit(many).alias("factor"), "member")
+        .agg(F.sum(n).alias("observations"), (mean + unexplained / F.max("penalised")).alias("adjusted"))
+    )
+    return members.union(levels.frame.select(F.lit(few), "level", "observations", mean + F.col("effect")))
+
+
+def _solve(cells: DataFrame, penalty: float) -> ScratchTable:
+    """Each level's `observations` and `effect`, by the one-pass form of Chronopoulos and Gear."""
+    equations = (
+        cells.withColumn("residual", _unabsorbed(F.col("sum")))
+        .groupBy("level")
         .agg(
             F.sum("n").alias("observations"),
-            (F.sum("n") + penalty).alias("penalised"),
-            F.sum("sum").alias("total"),
-            F.collect_list(F.struct("level", "n", "sum")).alias("cells"),
+            (F.sum(F.col("n") - F.pow("n", 2) / F.col("penalised")) + penalty).alias("diagonal"),
+            F.sum("residual").alias("residual"),
         )
     )
+    state = ScratchTable(equations.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0))))
+    changes, lowest, idle_steps = {}, math.inf, 0
+    step, previous_size = 1.0, math.inf
+    while idle_steps < MAX_STEPS_WITHOUT_PROGRESS:
+        with state as earlier:
+            state = _with_response(cells, earlier, changes, penalty)
+        size, curvature, residual = (state.measured[name] or 0.0 for name in ("size", "curvature", "residual"))
+        # No eigenvalue of the system is below the penalty, which turns a residual into a bound on the error.
+        if residual <= MAX_ERROR * penalty:
+            return state
+        if not math.isfinite(residual):
+            break
+        lowest, idle_steps = min(lowest, residual), 0 if residual < lowest else idle_steps + 1
+        carried = size / previous_size
+        step, previous_size = size / (curvature - carried * size / step), size
+        direction = F.col("guess") + carried * F.col("direction")
+        image = F.col("response") + carried * F.col("image")
+        changes = {
+            "direction": direction,
+            "image": image,
+            "effect": F.col("effect") + step * direction,
+            "residual": F.col("residual") - step * image,
+        }
+    raise RuntimeError(f"The effects do not converge: the residual has stalled at {residual}.")
+
+
+def _with_response(cells: DataFrame, state: ScratchTable, changes: dict[str, Column], penalty: float) -> ScratchTable:
+    """Apply `changes`, and add the preconditioned residual as `guess` and the system's `response` to it."""
+    guess = F.col("guess")
+
+    def advanced(levels: DataFrame) -> DataFrame:
+        return levels.withColumns(changes).withColumn("guess", F.col("residual") / F.col("diagonal")).drop("response")
+
+    spread = cells.join(advanced(state.for_join()), "level").withColumn("response", _unabsorbed(F.col("n") * guess))
+    levels = spread.groupBy(advanced(state.frame).columns).agg((F.sum("response") + penalty * guess).alias("response"))
+    return ScratchTable(
+        levels,
+        F.sum(guess * F.col("residual")).alias("size"),
+        F.sum(guess * F.col("response")).alias("curvature"),
+        F.sqrt(F.sum(F.pow("residual", 2))).alias("residual"),
+    )
 
 
-def _sums_per_level(members: DataFrame, *amounts: Column) -> tuple[list[str], list[np.ndarray]]:
-    """The levels in sorted order, and for each amount its sums over their cells."""
-    sums = members.select("*", F.inline("cells")).groupBy("level").agg(*map(F.sum, amounts))
-    rows = sums.orderBy("level").take(MAX_FEW_MEMBERS + 1)
-    if len(rows) > MAX_FEW_MEMBERS:
-        raise ValueError(f"The smaller factor may have at most {MAX_FEW_MEMBERS} members.")
-    return [row[0] for row in rows], [np.array(column) for column in zip(*(row[1:] for row in rows))]
-
-
-def _level_effects(levels: list[str], effects: np.ndarray) -> Column:
-    """The effects of the levels, summed over a member's observations."""
-    effect = F.from_json(F.lit(json.dumps(dict(zip(levels, effects.tolist())))), "map<string,double>")
-    return F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + cell.n * effect[cell.level])
-
-
-def _conjugate_gradients(
-    times_system: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    max_residual: float,
-) -> np.ndarray:
-    solution, direction = np.zeros_like(target), np.zeros_like(target)
-    residual, previous_size = target, 1.0
-    while np.linalg.norm(residual) > max_residual:
-        size = residual @ (residual / diagonal)
-        direction = residual / diagonal + direction * (size / previous_size)
-        image = times_system(direction)
-        step = size / (direction @ image)
-        solution, residual, previous_size = solution + step * direction, residual - step * image, size
-    return solution
+def _unabsorbed(amount: Column) -> Column:
+    """What remains of a cell's amount once its member's own effect has taken up what it can."""
+    return amount - F.col("n") * F.sum(amount).over(Window.partitionBy("member")) / F.col("penalised")

@@ -27,20 +27,27 @@ def geometric_medians(points: DataFrame, starts: DataFrame, key: str, tolerance:
     a cell's points to their centre of mass can only shorten their mean distance to any place, so the median
     of the cells gives both a better location and a lower bound. A key is done once its exact offset is
     close enough to that bound. The others go on with a grid twice as fine, which halves the worst gap.
+    If a pass on the finest grid does not narrow the gaps, this raises rather than return an unproven answer.
     """
     settled = F.col("mean_offset") <= F.col("best.lower_bound") * (1 + tolerance)
     solve = _cell_solver(tolerance / 10)
     centres = as_lookup(starts.select(key, "x", "y"))
     # With cells this narrow the gap is within the tolerance for any points at all.
     finest = math.ceil(4 * math.pi / tolerance)
-    results = []
+    results, last_gap = [], math.inf
+    gap = F.sum(F.when(~settled, F.col("mean_offset") - F.col("best.lower_bound")))
     while True:
-        cells = _polar_cells(points, centres, key, sectors=min(FIRST_SECTORS << len(results), finest))
+        sectors = min(FIRST_SECTORS << len(results), finest)
+        cells = _polar_cells(points, centres, key, sectors)
         solved = cells.withColumn("best", solve("cells.dx", "cells.dy", "cells.points")).drop("cells")
-        step = ScratchTable(solved, F.count_if(~settled).alias("unsettled"))
+        step = ScratchTable(solved, F.count_if(~settled).alias("unsettled"), gap.alias("gap"))
         results.append(step.frame.where(settled).select(key, "point_count", "x", "y", "mean_offset"))
         if not step.measured["unsettled"]:
             return union_all(results)
+        if sectors == finest:
+            if not step.measured["gap"] < last_gap * (1 - tolerance):
+                raise RuntimeError(f"{step.measured['unsettled']} medians have stalled short of the tolerance.")
+            last_gap = step.measured["gap"]
         moved = [(F.col(axis) + F.col(f"best.d{axis}")).alias(axis) for axis in "xy"]
         centres = step.for_join().where(~settled).select(key, *moved)
 

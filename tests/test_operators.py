@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -17,10 +18,11 @@ from latemile.operators.components import connected_components
 from latemile.operators.dedupe import first_per_key
 from latemile.operators.distribution import correlations, describe, histogram
 from latemile.operators.geometric_median import geometric_medians
+from latemile.operators.hot_groups import join_groups
 from latemile.operators.ordering import with_descending_rank, with_row_number, with_running_totals
 from latemile.operators.profile import frequent_values
 from latemile.operators.sampling import stratified_parts
-from tests.support import by_key, rows_of, session_settings
+from tests.support import by_key, executed_plan, rows_of, session_settings
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -217,3 +219,44 @@ def test_additive_effects_equal_dense_ridge_regression(spark, rng, loyalty):
     fitted = by_key(additive_effects(frame, "days", "seller", "state", penalty=10.0), "member")
     assert [fitted[name]["adjusted"] for name in members] == approx(days.mean() + effects, abs=1e-5)
     assert [fitted[name]["observations"] for name in members] == design.sum(axis=0).tolist()
+
+
+def test_additive_effects_with_twenty_thousand_states_equal_backfitting(spark):
+    draw = np.random.default_rng(0)
+    sellers, states = draw.integers(3000, size=60_000), np.arange(60_000) % 20_000
+    days = 20 + np.sin(sellers) * 5 + np.cos(states) * 3 + draw.normal(size=60_000)
+    by_seller, by_state = np.zeros(3000), np.zeros(20_000)
+    for _ in range(100):
+        by_seller = np.bincount(sellers, days - days.mean() - by_state[states]) / (np.bincount(sellers) + 10)
+        by_state = np.bincount(states, days - days.mean() - by_seller[sellers]) / (np.bincount(states) + 10)
+    frame = spark.createDataFrame(pa.table({"seller": sellers, "state": states, "days": days}))
+    fitted = additive_effects(frame, "days", "seller", "state", penalty=10.0).orderBy("factor", "member").toArrow()
+    assert np.allclose(fitted["adjusted"], days.mean() + np.r_[by_seller, by_state], atol=1e-5)
+
+
+def test_a_solver_that_stalls_raises(spark, monkeypatch):
+    spoilt = literal_frame(spark, [("a", "b", 1.0), ("a", "c", math.inf)], "seller string, state string, days double")
+    with pytest.raises(RuntimeError, match="stalled"):
+        additive_effects(spoilt, "days", "seller", "state", penalty=10.0)
+    standstill = F.struct(*(F.lit(0.0).alias(name) for name in ("dx", "dy", "lower_bound")))
+    monkeypatch.setattr("latemile.operators.geometric_median._cell_solver", lambda _: lambda *_: standstill)
+    points = literal_frame(spark, [("k", 0.0, 0.0), ("k", 1.0, 5.0)], "key string, x double, y double")
+    with pytest.raises(RuntimeError, match="stalled"):
+        geometric_medians(points, points.limit(1), "key", tolerance=0.4)
+
+
+def test_a_repeatable_sum_takes_millions_of_addends(spark):
+    total = spark.range(3_000_000, numPartitions=1).agg(repeatable_sum(F.col("id") % 2 + 0.999)).first()[0]
+    assert total == approx(3_000_000 * 1.499, rel=1e-12)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_only_hot_groups_are_broadcast_when_groups_are_many(spark, monkeypatch, how):
+    monkeypatch.setattr("latemile.sources.scratch.MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr("latemile.operators.hot_groups.MAX_HOT_GROUPS", 10)
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 400))
+    groups = rows.groupBy("key").count().where("count > 1")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = join_groups(rows, groups, "key", "count", how)
+        assert rows_of(joined) == rows_of(rows.join(groups, "key", how))
+        assert "LeftAnti" in executed_plan(joined).partition("SortMergeJoin")[2]
