@@ -2,10 +2,11 @@
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a job that stops in
 between loses the table. Here each write goes to a new numbered subfolder, and becomes visible when an
-empty marker file with the same name appears in `_commits`. An output has one writer at a time.
+empty marker file with the same name appears under `_commits`. An output has one writer at a time.
 """
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,17 +14,37 @@ from pyspark.sql import SparkSession
 from latemile.sources.files import Location
 
 MARKERS = "_commits"
+JOINT = "joint"
+_DIGITS = 8
 
 
 class Commit(NamedTuple):
+    """A write that stands for the last `span` versions, and whose rows are divided into `buckets` folders."""
+
     version: int
     label: str
+    span: int
+    buckets: int
     path: str
 
     @property
     def marker(self) -> str:
         folder, _, name = self.path.rpartition("/")
-        return f"{folder}/{MARKERS}/{name}"
+        return f"{_marker_folder(folder, self.version)}/{name}"
+
+
+class JointWrite:
+    """Commits to several tables of one folder, none of which is visible until this is published."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        self.name = name or f"{JOINT}{uuid.uuid4().hex}"
+        self._marker = Location(spark, f"{folder}/_{JOINT}/{self.name}")
+
+    def is_published(self) -> bool:
+        return self._marker.exists()
+
+    def publish(self) -> None:
+        self._marker.create()
 
 
 class CommitLog:
@@ -31,24 +52,51 @@ class CommitLog:
         self.spark = spark
         self.folder = folder
 
+    def newest_first(self, before: int | None = None) -> Iterator[Commit]:
+        """The published commits below a version, from the highest down. Markers are listed only as they are needed."""
+        if before:
+            yield from self._filed_in(_marker_folder(self.folder, before - 1), before)
+            before = (before - 1) // 10 * 10
+        yield from self._filed_in(f"{self.folder}/{MARKERS}", 10**_DIGITS if before is None else before)
+
     def commits(self) -> list[Commit]:
-        """The published commits, by version and then by label."""
-        names = Location(self.spark, f"{self.folder}/{MARKERS}").names()
-        return sorted(self._commit(name) for name in names)
+        """All published commits, by version and then by label."""
+        return sorted(self.newest_first())
 
-    def latest(self) -> Commit | None:
-        return max(self.commits(), default=None)
+    def latest(self, before: int | None = None) -> Commit | None:
+        return next(self.newest_first(before), None)
 
-    def prepare(self, label: str, version: int | None = None) -> Commit:
+    def prepare(
+        self, label: str, version: int | None = None, span: int = 1, buckets: int = 1, joint: JointWrite | None = None
+    ) -> Commit:
         """An unused path to write to. Each attempt gets its own, so leftovers are never mixed in."""
         if version is None:
             latest = self.latest()
             version = latest.version + 1 if latest else 0
-        return self._commit(f"{version:08d}_{label}_{uuid.uuid4().hex[:8]}")
+        attempt = joint.name if joint else uuid.uuid4().hex[:8]
+        return self._commit(f"{version:0{_DIGITS}d}_{span}_{buckets}_{label}_{attempt}")
 
     def publish(self, commit: Commit) -> None:
         Location(self.spark, commit.marker).create()
 
+    def _filed_in(self, folder: str, before: int) -> Iterator[Commit]:
+        listed = Location(self.spark, folder).names()
+        names = [name for name in reversed(listed) if int(name[:_DIGITS].ljust(_DIGITS, "0")) < before]
+        for subfolder in filter(str.isdigit, names):
+            yield from self._filed_in(f"{folder}/{subfolder}", before)
+        marked = (self._commit(name) for name in names if not name.isdigit())
+        yield from filter(self._is_visible, sorted(marked, reverse=True))
+
+    def _is_visible(self, commit: Commit) -> bool:
+        parent, attempt = self.folder.rpartition("/")[0], commit.path.rpartition("_")[2]
+        return not attempt.startswith(JOINT) or JointWrite(self.spark, parent, attempt).is_published()
+
     def _commit(self, name: str) -> Commit:
-        version, _, rest = name.partition("_")
-        return Commit(int(version), rest.rpartition("_")[0], f"{self.folder}/{name}")
+        version, span, buckets, rest = name.split("_", 3)
+        return Commit(int(version), rest.rpartition("_")[0], int(span), int(buckets), f"{self.folder}/{name}")
+
+
+def _marker_folder(folder: str, version: int) -> str:
+    """Markers are filed by their leading digits, ten versions to a folder, so that finding one never lists them all."""
+    digits = f"{version:0{_DIGITS}d}"
+    return "/".join([folder, MARKERS, digits[:-4], digits[:-2], digits[:-1]])

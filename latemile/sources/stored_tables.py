@@ -1,62 +1,63 @@
 """Parquet tables that are replaced, merged into or backfilled while they stay readable."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latemile.operators.combine import union_all
 from latemile.operators.dedupe import latest_per_key
-from latemile.sources.commits import Commit, CommitLog
+from latemile.sources.commits import Commit, CommitLog, JointWrite
+from latemile.sources.files import Location
 from latemile.sources.parquet import write_parquet
 
-# Commit labels. A change is labelled with its key, as in `changes.order_id`, and sorts before a snapshot
-# of the same version, which includes it.
+# Commit labels, followed by the table's key if it has one, as in `changes.order_id`. A change sorts before
+# a snapshot of the same version, which includes it.
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
+CHANGES_PER_FOLD = 10
 MAX_PENDING_CHANGES = 50
+ROWS_PER_BUCKET = 200_000
+BUCKET = "key_bucket"
 
 
 class StoredTable:
     """A snapshot and the rows changed since, so that a merge writes only what it changes.
 
+    Every ten changes are folded into one, every ten of those again, and so on. A row is thus rewritten once per
+    digit of the version number, and a reader opens a few dozen folders at most.
+
+    A table that is `indexed` divides large writes into buckets by the first column of its key. There are more
+    buckets the more rows there are, so looking up a key costs the same in a table of any size.
+
     A stream names the `version` that each batch writes. Writing a published version again does nothing,
     which makes a replayed batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, indexed: bool = False):
         self.spark = spark
+        self._indexed = indexed
         self._log = CommitLog(spark, folder)
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._live(before))
+        return self._log.latest(before) is not None
 
     def has_reached(self, version: int) -> bool:
-        return any(commit.version >= version for commit in self._log.commits())
+        latest = self._log.latest()
+        return latest is not None and latest.version >= version
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None, roughly: bool = False) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        With `among`, only rows that equal one of its rows in its columns. They are picked out before the
-        changes are applied, so for a few of them the snapshot is scanned but never shuffled.
+        With `among`, only rows that equal one of its rows in its columns. Only their buckets are read, and they are
+        picked out before the changes are applied. With `roughly`, the other rows of those buckets come too.
         """
         live = self._live(before)
         if not live:
             raise FileNotFoundError(f"No table has been published in {self._log.folder}")
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else rows.join(among, among.columns, "left_semi")
-
-        base, *later = live
-        key = live[-1].label.split(".")[1:]
-        if not later or not key:
-            return wanted(self._scan(*live))
-        changes = union_all(self._scan(each).withColumn("_version", F.lit(each.version)) for each in later)
-        untouched = wanted(self._scan(base)).join(changes, key, "left_anti")
-        if len(later) > 1:
-            changes = latest_per_key(changes, key, "_version")
-        return union_all([wanted(changes.drop("_version")), untouched])
+        return self._combined(live, among, roughly)
 
     def read_or_empty(self, like: DataFrame, before: int, among: DataFrame | None = None) -> DataFrame:
         """`read` with the columns of `like`, and no rows if nothing had been written."""
@@ -66,55 +67,126 @@ class StoredTable:
         """The rows that were merged or appended as a version."""
         return self._scan(self._find(CHANGES, version))
 
-    def replace(self, frame: DataFrame, version: int | None = None) -> int:
+    def replace(
+        self, frame: DataFrame, version: int | None = None, key: Sequence[str] = (), joint: JointWrite | None = None
+    ) -> int:
         """Make `frame` the whole table. Returns the number of rows written."""
-        return self._write(frame, SNAPSHOT, version)
+        return self._add(frame, SNAPSHOT, key, version, joint)
 
     def append(self, frame: DataFrame, version: int | None = None) -> int:
         """Add rows to a table that is never merged into."""
-        return self._write(frame, CHANGES, version)
+        return self.merge(frame, (), version)
 
-    def merge(self, frame: DataFrame, key: Sequence[str], version: int | None = None) -> int:
+    def merge(
+        self, frame: DataFrame, key: Sequence[str], version: int | None = None, joint: JointWrite | None = None
+    ) -> int:
         """Add the rows of `frame`, which holds each key once, in place of any stored rows with their keys."""
-        rows = self._write(frame, ".".join([CHANGES, *key]), version)
-        if len(self._live()) > MAX_PENDING_CHANGES:
+        rows = self._add(frame, CHANGES, key, version, joint)
+        if len(live := self._live()) > MAX_PENDING_CHANGES:
             self.compact()
+        elif live:
+            self._fold(live)
         return rows
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot, so that reading is a plain scan again. Merges may go on meanwhile."""
-        latest = self._log.latest()
-        if latest:
-            self._write(self.read(before=latest.version + 1), SNAPSHOT, latest.version)
+        if len(live := self._live()) > 1:
+            self._indexed |= any(commit.buckets > 1 for commit in live)
+            self.replace(self._combined(live), live[-1].version, _key(live[-1]) if self._indexed else ())
 
     def superseded(self) -> list[str]:
         """The markers and folders that are no longer read. Removing them is left to the operator.
 
         The version before the newest is still needed: a stream that stopped in a batch repeats it from there.
         """
-        commits = self._log.commits()
-        needed = self._live(before=commits[-1].version) if commits else []
-        return [path for commit in commits if needed and commit < needed[0] for path in (commit.marker, commit.path)]
+        latest = self._log.latest()
+        unread = set(self._log.newest_first(latest.version)) - set(self._live(latest.version)) if latest else ()
+        return [path for commit in sorted(unread) for path in (commit.marker, commit.path)]
 
-    def _write(self, frame: DataFrame, label: str, version: int | None) -> int:
-        if version is not None and self._find(label, version):
+    def _add(
+        self, frame: DataFrame, kind: str, key: Sequence[str], version: int | None, joint: JointWrite | None = None
+    ) -> int:
+        if version is not None and self._find(kind, version):
             return 0
-        commit = self._log.prepare(label, version)
+        return self._write(frame, self._log.prepare(".".join([kind, *key]), version, joint=joint), joint)
+
+    def _write(self, frame: DataFrame, commit: Commit, joint: JointWrite | None = None) -> int:
+        """Rows are first written as they come, since their number decides how many buckets they need."""
         rows = write_parquet(frame, commit.path)["rows"]
         self._log.publish(commit)
+        buckets = 2 ** (rows // ROWS_PER_BUCKET).bit_length()
+        if self._indexed and _key(commit) and buckets > 1:
+            divided = self._log.prepare(commit.label, commit.version, commit.span, buckets, joint)
+            placed = self._scan(commit).withColumn(BUCKET, _bucket(_key(commit)[0], buckets))
+            write_parquet(placed.hint("rebalance", BUCKET), divided.path, partition_by=[BUCKET])
+            self._log.publish(divided)
         return rows
 
-    def _find(self, label: str, version: int) -> Commit | None:
-        candidates = (commit for commit in self._log.commits() if commit.version == version)
-        return next((commit for commit in candidates if commit.label.startswith(label)), None)
+    def _fold(self, live: Sequence[Commit]) -> None:
+        version, span = live[-1].version, 1
+        while version and version % (span * CHANGES_PER_FOLD) == 0:
+            span *= CHANGES_PER_FOLD
+        parts = [each for each in live if each.label.startswith(CHANGES) and each.version > version - span]
+        if len(parts) > 1:
+            covered = version - parts[0].version + parts[0].span
+            folded = self._combined(parts).hint("rebalance")
+            self._write(folded, self._log.prepare(parts[-1].label, version, covered))
+
+    def _combined(self, commits: Sequence[Commit], among: DataFrame | None = None, roughly: bool = False) -> DataFrame:
+        key, most_buckets, touched = _key(commits[-1]), max(commit.buckets for commit in commits), None
+        if among is not None and most_buckets > 1 and key and key[0] in among.columns:
+            # Bucket counts are powers of two, so a key's bucket among the most gives its bucket among any fewer.
+            touched = [row[0] for row in among.select(_bucket(key[0], most_buckets)).distinct().collect()]
 
-    def _live(self, before: int | None = None) -> list[Commit]:
-        commits = [each for each in self._log.commits() if before is None or each.version < before]
-        snapshots = [index for index, commit in enumerate(commits) if commit.label == SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if among is None or roughly else rows.join(among, among.columns, "left_semi")
 
-    def _scan(self, *commits: Commit) -> DataFrame:
-        return self.spark.read.parquet(*(commit.path for commit in commits))
+        base, *later = (self._scan(commit, touched) for commit in commits)
+        if not later or not key:
+            return wanted(union_all([base, *later]))
+        changes = union_all(rows.withColumn("_version", F.lit(place)) for place, rows in enumerate(later))
+        untouched = wanted(base).join(changes, key, "left_anti")
+        if len(later) > 1:
+            changes = latest_per_key(changes, key, "_version")
+        return union_all([wanted(changes.drop("_version")), untouched])
+
+    def _find(self, kind: str, version: int) -> Commit | None:
+        candidates = takewhile(lambda commit: commit.version == version, self._log.newest_first(version + 1))
+        return next((commit for commit in candidates if commit.label.startswith(kind) and commit.span == 1), None)
+
+    def _live(self, before: int | None = None) -> list[Commit]:
+        """The fewest commits that make up the table, oldest first."""
+        live = []
+        for commit in self._log.newest_first(before):
+            if live and commit.version == live[0].version:
+                continue
+            live.insert(0, commit)
+            if commit.label.startswith(SNAPSHOT):
+                break
+            if commit.span > 1:
+                return self._live(commit.version - commit.span + 1) + live
+        return live
+
+    def _scan(self, commit: Commit, touched: Collection[int] | None = None) -> DataFrame:
+        wanted = {bucket % commit.buckets for bucket in touched or ()}
+        if touched is None or commit.buckets == 1 or len(wanted) > commit.buckets / 2:
+            return self.spark.read.parquet(commit.path).drop(BUCKET)
+
+        def filled(buckets: Iterable[int]) -> Iterator[str]:
+            folders = (f"{commit.path}/{BUCKET}={bucket}" for bucket in buckets)
+            return (folder for folder in folders if Location(self.spark, folder).exists())
+
+        if folders := list(filled(wanted)):
+            return self.spark.read.parquet(*folders)
+        return self.spark.read.parquet(next(filled(range(commit.buckets)))).limit(0)
+
+
+def _key(commit: Commit) -> list[str]:
+    return commit.label.split(".")[1:]
+
+
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(buckets))
 
 
 class PartitionedTable:

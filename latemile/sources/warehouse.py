@@ -48,8 +48,8 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(name))
+    def table(self, name: str, indexed: bool = False) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), indexed)
 
     def exists(self, name: str) -> bool:
         return self.table(name).exists() or Location(self.spark, self.path(f"{name}.parquet")).exists()

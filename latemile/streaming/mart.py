@@ -2,8 +2,8 @@
 
 Both have to take back what they said before: a review id moves to another order, a correction makes a
 late order punctual. Spark's stream joins and chained aggregates cannot retract, so each batch is compared
-with the stored rows of the keys that it touches. That scans the stored table, but shuffles and writes only
-those rows.
+with the stored rows of the keys that it touches. The stored tables are indexed by those keys, so a batch
+reads one bucket per key at most, and shuffles and writes only its own rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,28 +25,30 @@ from latemile.streaming.runner import INITIAL_VERSION, process_batches
 
 LIVE_MART_TABLE = "live_orders_transformed"
 LIVE_MART_REVIEWS_TABLE = "live_orders_transformed_reviews"
+LIVE_MART_CLAIMS_TABLE = "live_orders_transformed_reviews_by_order"
 LIVE_FIGURES_TABLE = "live_delivery_kpis"
 LIVE_OUTCOMES_TABLE = "live_delivery_kpis_orders"
 
 
 def maintain_mart(orders: DataFrame, reviews: DataFrame, target: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the mart from a stream of new orders and a stream of reviews, whichever of the two comes first."""
-    mart, unique_reviews = target.table(LIVE_MART_TABLE), target.table(LIVE_MART_REVIEWS_TABLE)
+    mart, unique_reviews, reviews_by_order = (
+        target.table(name, indexed=True) for name in (LIVE_MART_TABLE, LIVE_MART_REVIEWS_TABLE, LIVE_MART_CLAIMS_TABLE)
+    )
 
     def update(batch: DataFrame, version: int) -> None:
         new_reviews = batch.where(~F.col("is_order")).select(REVIEWS.columns)
         known_reviews = unique_reviews.read_or_empty(new_reviews, version, new_reviews.select("review_id").distinct())
         unique_reviews.merge(review_changes(known_reviews, new_reviews), REVIEWS.key, version)
 
-        # A review that takes over an id changes its own order, and the order that had the id before.
-        moved = unique_reviews.changes(version)
+        claims = _claims(unique_reviews.changes(version))
+        reviews_by_order.merge(claims, ["order_id", "review_id"], version)
         new_orders = first_per_key(batch.where("is_order").select(ORDERS.columns), ORDERS.key, order_by=[])
-        ids = new_orders.select("order_id").union(moved.select("order_id")).union(moved.select("displaced_order_id"))
-        with ScratchTable(ids.distinct()) as touched:
+        with ScratchTable(new_orders.select("order_id").union(claims.select("order_id")).distinct()) as touched:
             known_orders = mart.read_or_empty(new_orders, version, touched.for_join())
             affected = new_orders.unionByName(known_orders.join(new_orders, "order_id", "left_anti"))
             # A shuffled filter would bring all reviews of an order together before they are reduced to one.
-            candidates = unique_reviews.read(among=touched.for_join() if touched.is_small() else None)
+            candidates = reviews_by_order.read(among=touched.for_join(), roughly=not touched.is_small()).where("held")
             rows = mart_rows(affected, first_review_per_order(candidates.select(REVIEWS.columns)))
             mart.merge(rows, ORDERS.key, version)
 
@@ -62,9 +64,9 @@ def maintain_headline_figures(
     The one row of figures carries the whole-number `totals` behind them. A batch adds what its orders count
     for now and subtracts what they counted for before, so nothing is recounted and nothing drifts.
     """
-    outcomes, figures = target.table(LIVE_OUTCOMES_TABLE), target.table(LIVE_FIGURES_TABLE)
+    outcomes, figures = target.table(LIVE_OUTCOMES_TABLE, indexed=True), target.table(LIVE_FIGURES_TABLE)
     if not figures.exists():
-        outcomes.replace(_initial_outcomes(Marketplace(source)), INITIAL_VERSION)
+        outcomes.replace(_initial_outcomes(Marketplace(source)), INITIAL_VERSION, ORDERS.key)
         figures.replace(_figures(outcomes.read().select(_counts("placed", "is_late", +1))), INITIAL_VERSION)
 
     def update(batch: DataFrame, version: int) -> None:
@@ -88,6 +90,13 @@ def maintain_headline_figures(
     return process_batches(updates, update, target, LIVE_FIGURES_TABLE, every)
 
 
+def _claims(changed_reviews: DataFrame) -> DataFrame:
+    """A review that takes over an id is `held` by its own order, and no longer by the order that had the id before."""
+    moved = changed_reviews.where(F.col("displaced_order_id") != F.col("order_id"))
+    given_up = moved.select(F.col("displaced_order_id").alias("order_id"), "review_id", F.lit(False).alias("held"))
+    return union_all([changed_reviews.select(*REVIEWS.columns, F.lit(True).alias("held")), given_up])
+
+
 def _initial_outcomes(shop: Marketplace) -> DataFrame:
     """Each order's flag and score. An order that is not `placed` yet is here too if it has a review waiting."""
     orders = shop.orders.select("order_id", F.lit(True).alias("placed"), late_flag().alias("is_late"))

@@ -7,13 +7,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from latemile.jobs.model import fit_and_save
+from latemile.marts.marketplace import Marketplace
+from latemile.marts.zips import empty_zip_lookup
+from latemile.model.forest import ForestSettings, TrainingData
 from latemile.plans.sql import statement
-from latemile.schema import GEOLOCATION, LANDING_RECORDS, ORDER_UPDATES, ORDERS, REVIEWS
+from latemile.schema import GEOLOCATION, ITEMS, LANDING_RECORDS, ORDER_UPDATES, ORDERS, REVIEWS
+from latemile.sources import stored_tables
 from latemile.sources.warehouse import Warehouse
 from latemile.streaming import aggregates, alerts, landing, mart
 from latemile.streaming.runner import STATE_STORE_SETTINGS, read_stream
 from tests import small_shop
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, stop_before_publishing
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, stop_before_publishing, watching_writes
 
 
 class Inbox:
@@ -135,3 +140,41 @@ def test_a_silent_order_falls_overdue_and_leaves_the_list_when_delivered(inbox,
     assert after(1, "2018-01-01", "silent", "shipped", "2018-01-05") == {}
     assert after(2, "2018-01-08 12:00", "other", "created", "2018-02-01") == {"silent": 3}
     assert after(3, "2018-01-04", "silent", "delivered", "2018-01-05") == {}
+
+
+@pytest.mark.parametrize("job", ["mart", "kpis", "risk"])
+def test_a_small_batch_reads_a_small_part_of_the_stored_tables(spark, odd_data, inbox, target, monkeypatch, job):
+    def deliver(numbers):
+        orders = [(f"k{n}", f"k{n}", "delivered", "2018-01-01", None, None, "2018-01-09", "2018-01-08") for n in numbers]
+        inbox.deliver(ORDERS, orders)
+        inbox.deliver(ORDER_UPDATES, [(1, "2018-02-01", "2018-02-01", *order) for order in orders])
+        inbox.deliver(REVIEWS, [(f"k{n}", f"k{n}", 5) for n in numbers])
+        for table in alerts.RISK_LOOKUPS:
+            inbox.deliver(table, [(f"k{n}", 1, f"k{n}", f"k{n}") if table is ITEMS else (f"k{n}",) for n in numbers])
+
+    source, model_folder, centres = inbox.warehouse, target.path("model"), empty_zip_lookup(spark)
+    start, output = {
+        "mart": (lambda: mart.maintain_mart(inbox.stream(ORDERS), inbox.stream(REVIEWS), target), mart.LIVE_MART_TABLE),
+        "kpis": (
+            lambda: mart.maintain_headline_figures(inbox.stream(ORDER_UPDATES), source, target),
+            mart.LIVE_OUTCOMES_TABLE,
+        ),
+        "risk": (
+            lambda: alerts.score_arriving_orders(inbox.stream(ORDERS), source, target, model_folder, centres),
+            alerts.RISK_TABLE,
+        ),
+    }[job]
+    if job == "risk":
+        fit_and_save(TrainingData.from_tables(Marketplace.at(spark, odd_data)), model_folder, ForestSettings(trees=1))
+    monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 20)
+    deliver(range(1000))
+    start().awaitTermination()
+    deliver(range(1000, 1010))
+    read = set()
+    with watching_writes(lambda frame: read.update(frame.inputFiles())):
+        start().awaitTermination()
+    stored = Path(target.folder).glob(f"*/*/{stored_tables.BUCKET}=*/*.parquet")
+    earlier = [path for path in read if "/00000000_" in path or "/00000001_" in path or source.folder in path]
+    rows_read, rows_stored = (sum(pq.read_metadata(path).num_rows for path in paths) for paths in (earlier, stored))
+    assert 0 < rows_read < rows_stored / 5, "ten keys are in ten of 64 buckets at most"
+    assert target.read(output).count() == 1010
