@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from latemile.session import build_session
+from latemile.sources.database import Database
 from latemile.sources.warehouse import Warehouse
 from tests import small_shop
 from tests.support import session_settings, write_tables
@@ -62,6 +64,12 @@ def target(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An in-memory database inside Spark's own process."""
+    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small data spread over several tasks, as large data would be."""

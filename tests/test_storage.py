@@ -1,6 +1,5 @@
 """Stored tables, scratch tables and the three kinds of table store."""
 
-import uuid
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -14,8 +13,9 @@ from latemile.operators.combine import literal_frame
 from latemile.plans.sql import statement
 from latemile.sources import scratch, stored_tables
 from latemile.sources.catalog import Catalog
+from latemile.sources.commits import CommitLog
 from latemile.sources.database import Database
-from latemile.sources.files import OwnFolder
+from latemile.sources.files import Location, OwnFolder
 from latemile.sources.scratch import ScratchTable, checkpoint_folder
 from latemile.sources.stored_tables import PartitionedTable
 from latemile.sources.warehouse import Warehouse, replace_all
@@ -27,12 +27,6 @@ def pairs(spark):
     return lambda **values: literal_frame(spark, values.items(), "row_id string, value int").coalesce(1)
 
 
-@pytest.fixture
-def database(spark):
-    """An in-memory database inside Spark's own process."""
-    return Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=4)
-
-
 def test_merged_rows_hide_earlier_ones_and_old_versions_stay_readable(target, pairs):
     table = target.table("pairs")
     assert table.replace(pairs(a=1, b=1)) == 2
@@ -86,6 +80,42 @@ def test_changes_are_folded_into_a_snapshot_when_they_pile_up(target, pairs, mon
     assert not [path for path in table.read().inputFiles() for old in table.superseded() if old in path]
 
 
+@pytest.mark.parametrize("key", [[], ["row_id"]], ids=["appends", "merges"])
+def test_small_writes_are_folded_into_ever_larger_ones(target, pairs, monkeypatch, key):
+    monkeypatch.setattr(stored_tables, "CHANGES_PER_FOLD", 2)
+    table, history = target.table("pairs"), [("abc"[version % 3], version) for version in range(1, 8)]
+    for row_id, version in history:
+        table.merge(pairs(**{row_id: version}), key, version)
+    for before in (4, 5, 7, 8):
+        written = history[: before - 1]
+        assert rows_of(table.read(before)) == sorted(dict(written).items() if key else written)
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == 3, "versions 1 to 4, 5 to 6, and 7"
+    assert rows_of(table.changes(4)) == [("b", 4)]
+    assert not [path for path in table.read().inputFiles() for old in table.superseded() if old in path]
+
+
+def test_writing_a_batch_does_not_list_all_earlier_markers(spark, target, pairs, monkeypatch):
+    log, listed, names = CommitLog(spark, target.path("pairs")), set(), Location.names
+    for version, span in [*((version, 1) for version in range(1, 2001)), (1000, 1000), (2000, 1000)]:
+        marker = Path(log.prepare("changes", version, span).marker)
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.touch()
+    monkeypatch.setattr(Location, "names", lambda folder: listed.update(found := names(folder)) or found)
+    assert [target.table("pairs").append(pairs(a=1), 2001) for _ in range(2)] == [1, 0]
+    assert len(listed) < 50
+
+
+def test_a_lookup_in_an_indexed_table_reads_only_the_buckets_of_its_keys(spark, target, pairs, monkeypatch):
+    monkeypatch.setattr(stored_tables, "ROWS_PER_BUCKET", 10)
+    table = target.table("pairs", indexed=True)
+    table.replace(pairs(**{f"k{number}": 0 for number in range(300)}), key=["row_id"])
+    table.merge(pairs(**{f"k{number}": 1 for number in range(0, 400, 8)}), ["row_id"])
+    found = table.read(among=pairs(k1=0, k8=0, k392=0, unknown=0).select("row_id"))
+    assert rows_of(found) == [("k1", 0), ("k392", 1), ("k8", 1)]
+    assert len(found.inputFiles()) <= 8 and len(table.read().inputFiles()) == 32 + 8
+    assert table.read().count() == 312 and table.read(among=pairs().select("row_id")).isEmpty()
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, target, pairs):
     table = PartitionedTable(spark, target.path("pairs"), pairs().schema, "row_id")
     table.replace(pairs(a=1, b=1, c=1))
@@ -153,11 +183,32 @@ def test_bucketed_catalog_tables_join_on_the_order_without_a_shuffle(spark, odd_
         assert "Exchange" not in executed_plan(joined)
 
 
+def assert_balanced(frame, parts):
+    sizes = [size for _, size in rows_of(frame.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == parts and max(sizes) < 1.5 * sum(sizes) / parts
+
+
+def test_a_join_in_the_database_arrives_over_several_connections(spark, tiny_data, database):
+    tables = Warehouse(spark, tiny_data)
+    keys = {"shop_orders": "order_id", "customers": "customer_id", "products": "product_id", "sellers": "seller_id"}
+    replace_all(database, {name: tables.read(name) for name in ("order_items", *keys)})
+    joins = " ".join(
+        f"""JOIN {name} ON {name}."{key}" = CAST({"shop_orders" if name == "customers" else "order_items"}."{key}"
+        AS VARCHAR(32))"""
+        for name, key in keys.items()
+    )
+    sql = f'SELECT order_items."order_id", "price", "order_approved_at", "customer_city" FROM order_items {joins}'
+    for column in (None, "price", "order_approved_at"):
+        joined = database.query(sql, split_by=column)
+        assert_balanced(joined, database.connections)
+        assert_same_rows(joined, run_sql(tiny_data, sql))
+
+
 @pytest.mark.parametrize("name", ["order_items", "geolocation"])
 def test_database_tables_are_read_whole_over_several_connections(spark, tiny_data, database, name):
     original = Warehouse(spark, tiny_data).read(name)
     rows = database.replace(name, original)
-    assert database.read(name).rdd.getNumPartitions() == database.connections
+    assert_balanced(database.read(name), database.connections)
     assert_same_rows(database.read(name), original)
     assert rows_of(database.query(f"SELECT COUNT(*) AS n FROM {name}")) == [(rows,)]
 
