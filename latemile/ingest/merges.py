@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from latemile.marts.reviews import REVIEW_ORDER, dedupe_review_ids
 from latemile.operators.combine import with_stored_row
 from latemile.operators.dedupe import latest_per_key, ranking
-from latemile.schema import ITEMS, ORDERS, REVIEWS
+from latemile.schema import ORDERS, REVIEWS, Table
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -47,10 +47,10 @@ def order_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return newer_orders(stored, updates).select(*ORDERS.columns, "last_update_id", _action(ORDERS.columns))
 
 
-def item_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The incoming items, one per key, that are new or differ from the stored ones."""
-    paired = with_stored_row(incoming, stored, ITEMS.key)
-    return paired.select(*ITEMS.columns, _action(ITEMS.columns)).where(F.col("merge_action") != UNCHANGED)
+def upsert_changes(table: Table, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows, one per key, that are new or differ from the stored ones."""
+    paired = with_stored_row(incoming, stored, table.key)
+    return paired.select(*table.columns, _action(table.columns)).where(F.col("merge_action") != UNCHANGED)
 
 
 def review_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:

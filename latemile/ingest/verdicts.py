@@ -60,6 +60,11 @@ def is_admitted() -> Column:
     return F.col("verdict").isin(ACCEPTED, REPAIRED)
 
 
+def record_key() -> Column:
+    """What makes a record the same one when it is delivered again. Ids alone start over in every delivery."""
+    return F.sha2(F.to_json(F.struct("file_name", "record_id", "table_name", "csv_text")), 256)
+
+
 def routed(verdicts: DataFrame) -> DataFrame:
     """Add each record's `output`, its table or the quarantine, and keep only the form that is needed there."""
     return verdicts.withColumns(

@@ -7,15 +7,16 @@ reads, all other jobs see the merged table.
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latemile.ingest.merges import UNCHANGED, item_changes, order_changes, review_changes
-from latemile.ingest.verdicts import QUARANTINE, full_verdicts, outputs, routed, standalone_verdicts
+from latemile.ingest.merges import UNCHANGED, order_changes, review_changes, upsert_changes
+from latemile.ingest.verdicts import QUARANTINE, full_verdicts, outputs, record_key, routed, standalone_verdicts
 from latemile.marts.reviews import dedupe_review_ids
 from latemile.schema import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, REVIEWS, SELLERS, Table
-from latemile.sources.scratch import materialize
+from latemile.sources.scratch import materialize, scratch_scope
 from latemile.sources.stored_tables import StoredTable
 from latemile.sources.warehouse import TableStore, Warehouse
 
@@ -31,13 +32,15 @@ def merge_orders(updates: DataFrame, source: TableStore, target: Warehouse) -> S
     return _merge(ORDERS, orders, updates, order_changes, target)
 
 
+@scratch_scope()
 def merge_items(records: DataFrame, source: TableStore, target: Warehouse) -> StoredTable:
     """Upsert the item records of a delivery that pass every check, and quarantine the others."""
     relevant = records.where(F.col("table_name").isin([table.name for table in ITEM_LINEAGE]))
     incoming = _admitted(ITEMS, full_verdicts(relevant, source, ITEM_LINEAGE), target)
-    return _merge(ITEMS, source.read(ITEMS.name), incoming, item_changes, target)
+    return _merge(ITEMS, source.read(ITEMS.name), incoming, partial(upsert_changes, ITEMS), target)
 
 
+@scratch_scope()
 def merge_reviews(records: DataFrame, source: TableStore, target: Warehouse) -> StoredTable:
     """Add the review records of a delivery, keeping the earliest row of each id. Orders may follow later."""
     incoming = _admitted(REVIEWS, standalone_verdicts(records), target)
@@ -45,10 +48,11 @@ def merge_reviews(records: DataFrame, source: TableStore, target: Warehouse) ->
 
 
 def _admitted(table: Table, verdicts: DataFrame, target: Warehouse) -> DataFrame:
-    """The typed rows for a table. Its other records replace `<table>_quarantine`."""
+    """The typed rows for a table. Its other records join those in `<table>_quarantine`, each once."""
     own = materialize(routed(verdicts.where(F.col("table_name") == table.name)))
     sorted_out = outputs(own, [table])
-    rejected = target.replace(f"{table.name}_{QUARANTINE}", sorted_out[QUARANTINE])
+    rejects = sorted_out[QUARANTINE].withColumn("record_key", record_key())
+    rejected = target.table(f"{table.name}_{QUARANTINE}").merge(rejects, ["record_key"])
     logger.info("Quarantined %d records meant for %s", rejected, table.name)
     return sorted_out[table.name]
 
@@ -61,9 +65,9 @@ def _merge(
     target: Warehouse,
 ) -> StoredTable:
     """Merge `incoming` into the working copy of a table, which starts as `initial` if there is none."""
-    stored = target.table(table.name)
+    stored = target.table(table.name, indexed=True)
     if not stored.exists():
-        stored.replace(initial.withColumn("merge_action", F.lit(UNCHANGED)))
+        stored.replace(initial.withColumn("merge_action", F.lit(UNCHANGED)), key=table.key)
     changes = find_changes(stored.read(among=incoming.select(*table.key).distinct()), incoming)
     written = stored.merge(changes.select(*initial.columns, "merge_action"), table.key)
     logger.info("Merged %d rows into %s", written, table.name)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latemile.ingest import audit, checks, repairs
 from latemile.ingest.records import typed_records
 from latemile.jobs import merge
+from latemile.jobs.delivery import merge_delivery
 from latemile.jobs.landing import VERDICTS_TABLE, sort_delivery
 from latemile.marts import reviews
 from latemile.marts.marketplace import Marketplace
@@ -88,3 +89,9 @@ def merge_landing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews after merging in the delivered ones, the earliest row of each id winning."""
     shop = Marketplace.at(spark, data_dir)
     return merge.merge_reviews(shop.landing_records, shop.store, Warehouse.scratch(spark)).read()
+
+
+def merge_landing_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What applying the whole delivery to all nine tables at once does to each of them."""
+    shop = Marketplace.at(spark, data_dir)
+    return merge_delivery(shop.landing_records, shop.store, Warehouse.scratch(spark))

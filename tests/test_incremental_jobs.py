@@ -1,18 +1,22 @@
 """Merges and partial refreshes end in the same tables however they are split up, repeated or interrupted."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from latemile.jobs import merge
 from latemile.jobs.dashboard import DASHBOARD_TABLES, HEADLINE_TABLE, refresh_dashboard
+from latemile.jobs.delivery import QUARANTINE_TABLE, merge_delivery
 from latemile.jobs.landing import sort_delivery
 from latemile.jobs.mart import backfill_month, update_mart
 from latemile.marts.deliveries import MART_TABLE
 from latemile.marts.marketplace import Marketplace
 from latemile.plans.mart import orders_transformed
 from latemile.plans.sql import statement
+from latemile.schema import GEOLOCATION, REVIEWS, SOURCE_TABLES
 from latemile.sources.warehouse import Warehouse
 from tests import small_shop
 from tests.support import assert_same_rows, by_key, rows_of, run_sql, stop_before_publishing, write_tables
@@ -74,6 +78,69 @@ def test_reviews_can_be_merged_in_pieces(odd_data, shop, target):
     assert rows_of(target.read("order_reviews_quarantine").select("verdict")) == [("missing_value",)]
 
 
+def test_the_quarantine_keeps_earlier_rejects_and_doubles_none(spark, sample_data, target, tmp_path):
+    shop, at_once = Marketplace.at(spark, sample_data), Warehouse(spark, str(tmp_path / "at once"))
+    merge.merge_reviews(shop.landing_records, shop.store, at_once)
+    for piece in ("record_id % 2 = 0", "record_id % 2 = 1", "record_id % 3 = 0"):
+        merge.merge_reviews(shop.landing_records.where(piece), shop.store, target)
+    assert_same_rows(target.read("order_reviews_quarantine"), at_once.read("order_reviews_quarantine"))
+    assert at_once.read("order_reviews_quarantine").count() > 1
+
+
+def test_a_second_delivery_with_the_same_file_names_and_ids_adds_its_rejects(shop, target):
+    merge.merge_items(shop.landing_records, shop.store, target)
+    first = set(rows_of(target.read("order_items_quarantine")))
+    # These records are spoilt for the test.
+    second = shop.landing_records.where("table_name = 'order_items'").withColumn("csv_text", F.lit("too,few"))
+    merge.merge_items(second, shop.store, target)
+    both = set(rows_of(target.read("order_items_quarantine")))
+    assert first < both and len(both - first) == second.count()
+
+
+@pytest.mark.parametrize("data", ["odd_data", "tiny_data"])
+def test_a_whole_delivery_is_merged_row_by_row_as_by_hand(request, spark, target, tmp_path, data):
+    folder, landed = request.getfixturevalue(data), Warehouse(spark, str(tmp_path / "landed"))
+    shop = Marketplace.at(spark, folder)
+    report = by_key(merge_delivery(shop.landing_records, shop.store, target), "table_name")
+    sort_delivery(shop.landing_records, shop.store, landed)
+    assert_same_rows(target.read(QUARANTINE_TABLE).drop("record_key"), landed.read("landed_quarantine"))
+    rejected = Counter(row.table_name for row in landed.read("landed_quarantine").collect())
+    repairs = {"products": "repair_product_categories", "order_reviews": "dedupe_review_ids"}
+    for table in SOURCE_TABLES:
+        stored = rows_of(run_sql(folder, statement(repairs.get(table.name, table.name))).select(table.columns))
+        incoming = rows_of(landed.read(f"landed_{table.name}"))
+        merged = list({row[: len(table.key)]: row for row in stored + incoming}.values())
+        if table is GEOLOCATION:
+            merged = stored + incoming
+        elif table is REVIEWS:
+            latest_first = sorted(stored + incoming, key=earliest_review_first, reverse=True)
+            merged = list({row[0]: row for row in latest_first}.values())
+        assert Counter(rows_of(target.read(table.name))) == Counter(merged)
+        inserted, updated = len(merged) - len(stored), len(set(stored) - set(merged))
+        counts = len(stored), rejected[table.name], inserted, updated, len(incoming) - inserted - updated, len(merged)
+        assert tuple(report[table.name].values()) == (table.name, *counts, sum(row.count(None) for row in merged))
+
+
+def earliest_review_first(row):
+    return [(row[at] is None, row[at]) for at in (5, 6, 1, 2, 3, 4)]
+
+
+def test_a_whole_delivery_appears_at_once_and_only_once(shop, target):
+    def tables():
+        return {name: rows_of(target.read(name)) for name in (QUARANTINE_TABLE, *(each.name for each in SOURCE_TABLES))}
+
+    merge_delivery(shop.landing_records.limit(0), shop.store, target)
+    before = tables()
+    with stop_before_publishing("order_items"):
+        merge_delivery(shop.landing_records, shop.store, target)
+    assert tables() == before
+    merge_delivery(shop.landing_records, shop.store, target)
+    after = tables()
+    assert all(after[name] != before[name] for name in ("shop_orders", "geolocation", QUARANTINE_TABLE))
+    again = merge_delivery(shop.landing_records, shop.store, target)
+    assert tables() == after and again.where("inserted + updated > 0").isEmpty()
+
+
 def test_updating_the_mart_writes_only_what_changed(odd_data, shop, target):
     pieces = ("update_id >= 3", "update_id < 3", "true")
     assert [update_mart(shop.order_updates.where(piece), shop.store, target) for piece in pieces] == [6, 0, 0]
