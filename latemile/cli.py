@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from latemile.jobs import dashboard, landing, load, mart, merge, model, refresh
+from latemile.jobs import dashboard, delivery, landing, load, mart, merge, model, refresh
 from latemile.marts.deliveries import MART_TABLE
 from latemile.marts.marketplace import Marketplace
 from latemile.model.experiments import CANDIDATE_DEPTHS
@@ -44,6 +44,14 @@ MERGES = {
     "orders": (merge.merge_orders, ORDER_UPDATES),
     "items": (merge.merge_items, LANDING_RECORDS),
     "reviews": (merge.merge_reviews, LANDING_RECORDS),
+    "delivery": (delivery.merge_delivery, LANDING_RECORDS),
+}
+FOREST_OPTIONS = {
+    "trees": "the number of trees",
+    "max_depth": "up to 30",
+    "min_leaf_share": "the least share of the training weight in a leaf; 0 for no bound",
+    "min_leaf_orders": "the fewest orders in a leaf",
+    "seed": "for both the split and the forest",
 }
 BLOCKED = 1
 
@@ -73,7 +81,11 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
 
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load and validate the nine CSV sources, and publish them if no row is bad."""
-    report = load.load_tables(spark, options.csv_folder, options.output_folder)
+    target = open_store(spark, options.target)
+    if isinstance(target, Warehouse):
+        report = load.load_tables(spark, options.csv_folder, options.target)
+    else:
+        report = load.load_into(target, options.csv_folder)
     report.to_frame(spark).show(truncate=False)
     return 0 if report.published else BLOCKED
 
@@ -85,7 +97,7 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Merge the change log or the delivered records into a working copy of a table."""
+    """Merge the change log or the delivered records into a working copy of a table, or of all nine."""
     job, arrivals = MERGES[options.table]
     source = open_store(spark, options.source)
     job(source.read(arrivals.name), source, Warehouse(spark, options.output_folder))
@@ -127,8 +139,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _tune(spark: SparkSession, options: Namespace) -> None:
     """Choose the forest's depth by cross-validation, and save a model that deep."""
-    settings = ForestSettings(trees=options.trees)
-    model.tune_model(*_stores(spark, options), options.model_folder, options.depths, settings)
+    model.tune_model(*_stores(spark, options), options.model_folder, options.depths, _settings(options))
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
@@ -173,7 +184,7 @@ def _stores(spark: SparkSession, options: Namespace) -> tuple[TableStore, TableS
 
 
 def _settings(options: Namespace) -> ForestSettings:
-    return ForestSettings(trees=options.trees, max_depth=options.max_depth)
+    return ForestSettings(**{name: value for name, value in vars(options).items() if name in FOREST_OPTIONS})
 
 
 def _parser() -> ArgumentParser:
@@ -190,7 +201,7 @@ def _parser() -> ArgumentParser:
         return added
 
     whole_chain = command("refresh", _refresh, "csv_folder", "output_folder")
-    command("load", _load, "csv_folder", "output_folder")
+    command("load", _load, "csv_folder", "target")
     command("land", _land, "source", "target")
     command("merge", _merge, "source", "output_folder", table=list(MERGES))
     for on_mart in (
@@ -204,10 +215,10 @@ def _parser() -> ArgumentParser:
 
     train = command("train", _train, "source", "target", "model_folder")
     tune = command("tune", _tune, "source", "target", "model_folder")
-    for fitting in (whole_chain, train, tune):
-        fitting.add_argument("--trees", type=int, default=ForestSettings.trees)
-    for fitting in (whole_chain, train):
-        fitting.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+    for name, meaning in FOREST_OPTIONS.items():
+        default = getattr(ForestSettings, name)
+        for fitting in (whole_chain, train) if name == "max_depth" else (whole_chain, train, tune):
+            fitting.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
     tune.add_argument("--depths", type=int, nargs="+", default=CANDIDATE_DEPTHS)
     command("score", _score, "source", "target", "model_folder")
 

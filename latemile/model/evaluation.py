@@ -1,14 +1,24 @@
-"""How good the model's predictions are. Each report takes the predictions for held-out orders."""
+"""How good the model's predictions are. Most reports take the predictions for held-out orders."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latemile.functions.measures import ratio_or_zero
-from latemile.model.dataset import LABEL
-from latemile.operators.classification import classification_report, confusion_matrix, threshold_sweep
+from latemile.model.dataset import LABEL, TEST, TRAIN
+from latemile.model.forest import tree_sizes
+from latemile.operators.classification import (
+    classification_report,
+    confusion_matrix,
+    probability_bands,
+    ranking_scores,
+    threshold_sweep,
+)
+from latemile.operators.combine import literal_frame
 
 CLASS_NAMES = ("on_time", "late")
 THRESHOLD_STEP_PCT = 5
+BAND_PCT = 10
 
 
 def model_report(held_out: DataFrame) -> DataFrame:
@@ -37,3 +47,44 @@ def alert_thresholds(held_out: DataFrame, step_pct: int = THRESHOLD_STEP_PCT) ->
         ratio_or_zero("caught", "flagged").alias("late_precision"),
         ratio_or_zero("caught", "positives").alias("late_recall"),
     )
+
+
+def calibration(held_out: DataFrame, band_pct: int = BAND_PCT) -> DataFrame:
+    """Per band of predicted probability, its mean against the share of orders that really were late.
+
+    Training with balanced classes inflates the probabilities, and the gap says by how much.
+    """
+    bands = probability_bands(held_out, LABEL, "late_probability", range(0, 100, band_pct))
+    everything, observed = Window.partitionBy(), F.try_divide("positives", "rows")
+    return bands.select(
+        F.col("start_pct").alias("band_start_pct"),
+        F.sum("rows").over(everything).alias("test_orders"),
+        F.sum("positives").over(everything).alias("test_late"),
+        F.col("rows").alias("order_count"),
+        F.col("positives").alias("late_orders"),
+        "mean_probability",
+        observed.alias("observed_late_rate"),
+        (F.col("mean_probability") - observed).alias("calibration_gap"),
+    )
+
+
+def fit_by_split(predictions: DataFrame, model: PipelineModel) -> DataFrame:
+    """The scores on training and on test orders side by side, with the size of the trees, to show overfitting.
+
+    The sizes are null unless training held both classes, since no tree can be grown then.
+    """
+    splits = literal_frame(predictions.sparkSession, [(TRAIN,), (TEST,)], "split string")
+    scores = splits.join(ranking_scores(predictions, LABEL, "late_probability", ["split"]), "split", "left")
+    grown = F.bool_or((F.col("split") == TRAIN) & F.isnotnull("roc_area")).over(Window.partitionBy())
+    mean_leaves, max_depth = tree_sizes(model)
+    return scores.fillna(0, ["positives", "negatives", "precision", "recall", "accuracy"]).select(
+        "split",
+        (F.col("positives") + F.col("negatives")).alias("order_count"),
+        F.col("positives").alias("late_orders"),
+        "roc_area",
+        F.col("precision").alias("late_precision"),
+        F.col("recall").alias("late_recall"),
+        "accuracy",
+        F.when(grown, mean_leaves).alias("mean_leaves"),
+        F.when(grown, max_depth).alias("max_depth"),
+    )

@@ -54,6 +54,17 @@ def median(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     return describe(frame, column, by, {"median": 0.5}).select(*by, "value_count", "median")
 
 
+def equal_share_edges(frame: DataFrame, column: str, bins: int, by: Sequence[str]) -> DataFrame:
+    """Per group, the sorted `edges`: the lowest value of each bin that is not empty.
+
+    A value's bin is `bins` times the exact share of the non-null values that lie strictly below it, rounded down.
+    """
+    counts = frame.where(F.isnotnull(column)).groupBy(*by, column).agg(F.count("*").alias("rows"))
+    placed = with_running_totals(counts, [column], ["rows"], by)
+    lowest = placed.groupBy(*by, F.expr(f"{bins:d} * rows_before div rows_total")).agg(F.min(column).alias("edge"))
+    return lowest.groupBy(*by).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+
 def sketch_percentiles(
     frame: DataFrame,
     column: str,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latemile.marts.deliveries import scored_orders
+from latemile.marts.features import order_features_without_distance
 from latemile.marts.marketplace import Marketplace
-from latemile.reports import buyers, lateness, sellers
+from latemile.reports import buyers, lateness, promises, sellers
 
 
 def late_orders_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,11 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_percentiles(shop.orders, shop.customers)
 
 
+def promise_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipping lane, the days to promise, or to add to today's promises, for 95% of orders to be on time."""
+    return promises.promise_padding(order_features_without_distance(Marketplace.at(spark, data_dir)))
+
+
 def category_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product categories by late rate, review gap and value delivered late."""
     shop = Marketplace.at(spark, data_dir)

@@ -10,6 +10,7 @@ from latemile.marts import features
 from latemile.marts.marketplace import Marketplace
 from latemile.marts.zips import zip_lookup
 from latemile.model import dataset, evaluation, experiments, forest, logistic
+from latemile.reports import sellers
 from latemile.sources.scratch import materialize
 from latemile.sources.warehouse import Warehouse
 
@@ -24,6 +25,12 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.order_features(Marketplace.at(spark, data_dir))
 
 
+def seller_history_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's sellers' late rate, from the deliveries that were known at the time of purchase."""
+    shop = Marketplace.at(spark, data_dir)
+    return sellers.seller_history(shop.orders, shop.items)
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input: eleven numbers per order, with unknown distances filled by the median."""
     return dataset.feature_matrix(_stored_features(spark, data_dir))
@@ -63,6 +70,18 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.alert_thresholds(_held_out_predictions(spark, data_dir))
 
 
+def late_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probabilities against observed late rates on held-out orders, in ten bands."""
+    return evaluation.calibration(_held_out_predictions(spark, data_dir))
+
+
+def fully_grown_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a saved forest of fully grown trees fits its training orders than held-out ones."""
+    target = Warehouse.scratch(spark)
+    jobs.train_model(Warehouse(spark, data_dir), target, target.path("model"), forest.FULLY_GROWN)
+    return evaluation.fit_by_split(target.read(jobs.PREDICTIONS_TABLE), forest.load_model(spark, target.path("model")))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much the model relies on them."""
     return forest.feature_importances(spark, _training_data(spark, data_dir).fit())

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from latemile.marts.features import FEATURES, order_features, order_features_without_distance
 from latemile.marts.marketplace import Marketplace
+from latemile.model.dataset import usable_orders
 from latemile.operators import profile
 from latemile.operators.combine import union_all
 from latemile.operators.distribution import median
 from latemile.reports import features
 from latemile.reports.tables import dominant_keys, profile_tables
 from latemile.schema import SOURCE_TABLES
+from latemile.sources.scratch import materialize
 from latemile.sources.warehouse import Warehouse
 
 ORDERS_BY_STATE_SQL = """
@@ -81,6 +83,11 @@ def feature_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_separation(order_features(Marketplace.at(spark, data_dir)))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution in a month of purchase departs from that of all earlier orders."""
+    return features.feature_drift(materialize(usable_orders(order_features(Marketplace.at(spark, data_dir)))))
+
+
 def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of two rules of thumb, as the bar that a model must clear."""
     return features.baseline_report(order_features_without_distance(Marketplace.at(spark, data_dir)))

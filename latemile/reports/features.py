@@ -1,14 +1,20 @@
 """What the order features say before any model is fitted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latemile.functions.delivery import PURCHASED_AT
+from latemile.functions.timing import month_start
 from latemile.marts.features import FEATURES
 from latemile.operators.classification import class_scores, confusion_matrix, ranking_scores
 from latemile.operators.combine import literal_frame
-from latemile.operators.distribution import correlations, sketch_percentiles
+from latemile.operators.distribution import correlations, equal_share_edges, sketch_percentiles
 from latemile.operators.profile import column_values
 
+DRIFT_BINS = 10
+# Added to every bin, so that a bin which only one group occupies gives a finite index.
+DRIFT_SMOOTHING = 0.5
+
 
 def feature_quartiles(features: DataFrame) -> DataFrame:
     """The range and the approximate quartiles of every feature, in one pass."""
@@ -38,6 +44,43 @@ def feature_separation(features: DataFrame) -> DataFrame:
     return _for_every_feature(scores, ["late_orders", "on_time_orders"])
 
 
+def feature_drift(features: DataFrame, bins: int = DRIFT_BINS) -> DataFrame:
+    """The population stability index of each feature in each month of purchase, against all earlier orders.
+
+    Above about 0.25 a model trained on the earlier orders is due for retraining. Bins hold equal shares of all orders,
+    and nulls form one more. The month itself is left out, as it always drifts. `features` is read twice.
+    """
+    dated = features.withColumns(
+        {"distance_km": F.round("distance_km", 3), "month_start": month_start(F.col(PURCHASED_AT))}
+    )
+    names = [name for name in FEATURES if name != "purchase_month"]
+    values = column_values(dated, names, "double", keep=["month_start"]).withColumnRenamed("column_name", "feature")
+    # One row per feature.
+    edges = F.broadcast(equal_share_edges(values, "value", bins, ["feature"]))
+    place = F.zeroifnull(F.array_size(F.filter("edges", lambda edge: edge <= F.col("value"))))
+    counts = (
+        values.join(edges, "feature", "left")
+        .withColumn("bin", place)
+        .groupBy("feature", "month_start")
+        .agg(F.array(*(F.count_if(F.col("bin") == each) for each in range(bins + 1))).alias("counts"))
+        .select("feature", "month_start", F.posexplode("counts").alias("bin", "current"))
+    )
+    so_far = Window.partitionBy("feature", "bin").orderBy("month_start")
+    month = Window.partitionBy("feature", "month_start")
+    both = counts.withColumn("earlier", F.sum("current").over(so_far) - F.col("current"))
+
+    def share(group: str) -> Column:
+        return (F.col(group) + DRIFT_SMOOTHING) / F.sum(F.col(group) + DRIFT_SMOOTHING).over(month)
+
+    now, before = share("current"), share("earlier")
+    terms = both.where("current + earlier > 0").withColumn("term", (now - before) * F.ln(now / before))
+    return terms.groupBy("feature", "month_start").agg(
+        F.sum("current").alias("month_orders"),
+        F.sum("earlier").alias("earlier_orders"),
+        F.when(F.sum("earlier") > 0, F.sum("term")).alias("stability_index"),
+    )
+
+
 def baseline_report(features: DataFrame) -> DataFrame:
     """The scores of two rules that a model has to beat: never late, and late whenever states differ."""
     rules = {"always_on_time": F.lit(0), "other_state": 1 - F.col("same_state")}

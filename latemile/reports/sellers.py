@@ -8,7 +8,7 @@ from latemile.functions.measures import percent
 from latemile.functions.timing import days_between
 from latemile.marts.marketplace import Marketplace
 from latemile.operators.additive_effects import additive_effects
-from latemile.operators.ordering import with_descending_rank
+from latemile.operators.ordering import with_descending_rank, with_running_totals
 from latemile.reports.lateness import late_rate
 from latemile.sources.scratch import as_lookup, materialize
 
@@ -62,6 +62,39 @@ def rolling_late_rate(orders: DataFrame, items: DataFrame, days: int = TRAILING_
     )
 
 
+def seller_history(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """For every order, how its sellers' other orders had been delivered strictly before it was purchased.
+
+    Nothing that happened later counts, so a model may use it. Purchases and deliveries are one sequence of events per
+    seller, and a purchase reads off the running totals. No order is paired with another, and a large seller's events
+    are spread over many tasks.
+    """
+    delivered_at, late = F.when(is_delivered(), F.col(DELIVERED_AT)), arrived_late().cast("int")
+    times = orders.select("order_id", PURCHASED_AT, delivered_at.alias(DELIVERED_AT), late.alias("late"))
+    # An order that was recorded as delivered before its purchase would otherwise count for itself.
+    own = F.when(F.col(DELIVERED_AT) < F.col(PURCHASED_AT), 1).otherwise(0)
+    events = (
+        materialize(seller_orders(items).drop("handover_deadline").join(times, "order_id"))
+        .select("*", F.posexplode(F.array(PURCHASED_AT, DELIVERED_AT)).alias("deliveries", "time"))
+        .where("deliveries = 0 OR time IS NOT NULL")
+        .select("seller_id", "order_id", "time", "deliveries", "late", own.alias("own"))
+        .withColumn("late_deliveries", F.col("deliveries") * F.col("late"))
+    )
+    amounts = ["deliveries", "late_deliveries"]
+    histories = (
+        with_running_totals(events, ["time", "deliveries", "order_id"], amounts, ["seller_id"])
+        .where("deliveries = 0")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("seller_count"),
+            F.sum(F.col("deliveries_before") - F.col("own")).alias("prior_deliveries"),
+            F.sum(F.col("late_deliveries_before") - F.col("own") * F.col("late")).alias("prior_late"),
+        )
+    )
+    known = orders.select("order_id").join(histories, "order_id", "left").fillna(0)
+    return known.withColumn("seller_late_rate", F.try_divide("prior_late", "prior_deliveries"))
+
+
 def delivery_time_effects(shop: Marketplace, penalty: float = EFFECT_PENALTY) -> DataFrame:
     """Days from purchase to delivery for each seller and each customer state, with the other held equal.
 

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from latemile.cli import main, open_store
+from latemile.model.dataset import split_orders
+from latemile.model.forest import load_model
 from latemile.sources.catalog import Catalog
 from latemile.sources.database import Database
 from tests.support import export_csv
@@ -34,6 +36,17 @@ def test_a_model_is_trained_and_then_applied(odd_data, target, capsys):
     assert target.read("unshipped_order_risk").first()["order_id"] == "od"
 
 
+def test_the_seed_and_the_leaf_bounds_reach_the_split_and_the_forest(spark, tiny_data, target):
+    options = ["--trees", "2", "--max-depth", "30", "--min-leaf-share", "0", "--min-leaf-orders", "1", "--seed", "7"]
+    assert main(["train", tiny_data, target.folder, target.path("model"), *options]) == 0
+    forest = load_model(spark, target.path("model")).stages[-1]
+    assert (forest.getSeed(), forest.getMinWeightFractionPerNode(), forest.getMinInstancesPerNode()) == (7, 0, 1)
+    features = target.read("order_features")
+    frames = [target.read("late_delivery_model"), split_orders(features, seed=7).frame, split_orders(features).frame]
+    used, seeded, default = (rows_of(frame.select("order_id", "split")) for frame in frames)
+    assert used == seeded != default
+
+
 def test_queries_are_printed_or_stored(odd_data, target, capsys):
     main(["query", "score_by_lateness", odd_data])
     main(["sql", odd_data, "SELECT max(seller_city) FROM {sellers}"])

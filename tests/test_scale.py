@@ -9,7 +9,7 @@ from latemile.plans import named_queries
 from latemile.plans.sql import statement
 from latemile.schema import DECLARED_TABLES
 from latemile.sources import scratch
-from tests.support import assert_same_rows, executed_plan, run_sql, session_settings
+from tests.support import assert_same_rows, executed_plan, run_sql, session_settings, watching_writes
 
 QUERIES = named_queries()
 HOT_ORDER = "(SELECT min(order_id) FROM shop_orders WHERE order_status = 'delivered')"
@@ -70,11 +70,6 @@ def as_if_large(spark, monkeypatch, many_partitions):
         ("repeat_purchase_by_lateness", {"customer_id"}),
         ("adjusted_score_gap", {"customer_id"}),
         ("orders_with_all_reviews", {"order_id"}),
-        ("seller_scorecard", set()),
-        ("stored_key_audit", set()),
-        ("incremental_mart_refresh", set()),
-        ("upsert_landing_items", set()),
-        ("stream_orders_transformed", set()),
     ],
 )
 def test_hot_keys_without_any_broadcast(spark, hot_data, name, split_joins):
@@ -83,6 +78,27 @@ def test_hot_keys_without_any_broadcast(spark, hot_data, name, split_joins):
     assert split_joins <= set(re.findall(r"Join\(skew=true\) \[(\w+)#", executed_plan(frame)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "seller_scorecard",
+        "seller_history_feature",
+        "stored_key_audit",
+        "incremental_mart_refresh",
+        "upsert_landing_items",
+        "stream_orders_transformed",
+    ],
+)
+def test_jobs_that_reduce_hot_keys_first_need_no_broadcast_in_any_step(spark, hot_data, name):
+    plans = []
+    with watching_writes(lambda written: plans.append(executed_plan(written))):
+        frame = QUERIES[name](spark, hot_data)
+    assert_same_rows(frame, run_sql(hot_data, statement(name)))
+    plans = "".join([*plans, executed_plan(frame)])
+    assert "partial_" in plans and "Broadcast" not in plans
+
+
 def test_the_status_filter_reaches_the_scan(spark, tiny_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         assert "EqualTo(order_status,delivered)" in executed_plan(QUERIES["order_features"](spark, tiny_data))
