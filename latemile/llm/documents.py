@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from latemile.sources.scratch import ScratchTable, as_lookup
 
-# Space, tab, line feed, vertical tab, form feed and carriage return, for use inside a character class.
-BLANKS = r"\x20\x09-\x0D"
+# For use inside a character class. Java tests listed characters with one table lookup, but each range on its own.
+BLANKS = r" \t\n\x0B\f\r"
 
 
 def text_or_empty() -> Column:
@@ -28,13 +28,13 @@ def filled_lines(text: Column) -> Column:
 
 
 def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """`withColumns` for costly expressions.
+    """`withColumns` for costly expressions, after which no column of the frame is computed again.
 
     The optimizer copies a projected expression into the filters and lambdas that use it, where it would run once
-    per use or even per array element. It does not look through a generator, here one of a single row.
+    per use or even per array element. It does not look through a generator, here one of a single row. The
+    generator only passes the values on, because it would interpret what a projection compiles.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(values)))
+    return frame.withColumns(columns).select(F.inline(F.array(F.struct("*"))))
 
 
 def identified(documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Everything here is built-in Spark functions, and judging documents shuffles noth
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from latemile.llm.documents import computed_once, text_or_empty, words
 from latemile.llm.text_statistics import CHARACTER_CLASSES, with_repeated_words, with_text_counts
+from latemile.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -41,68 +42,102 @@ class QualityRules:
     chance_allowance: float = 2.0
 
 
-def fit_references(
-    documents: DataFrame, common_words: int = 20, min_words: int = 1000, max_languages: int = 250
-) -> list[LanguageReference]:
-    """Count the characters and words of all documents, and describe each `lang` that has `min_words` words.
+@dataclass(frozen=True)
+class ReferenceSettings:
+    """A language needs `min_words` words for a reference, which lists its `common_words` most frequent ones.
 
-    References become constants in a query plan, so only the `max_languages` largest languages get one. Ties between
-    words or languages go to the first in the alphabet. Documents without a language are not counted.
+    References become constants in a query plan, so there are `max_languages` at most, for the largest languages.
     """
-    known = documents.select("lang", "text").where(F.col("lang").isNotNull())
-    classes = F.array(*(F.sum(F.col("classes")[place]) for place in range(len(CHARACTER_CLASSES))))
-    totals = with_text_counts(known).groupBy("lang").agg(F.sum("n_words").alias("n_words"), classes.alias("classes"))
-    large_enough = totals.where(F.col("n_words") >= max(min_words, 1))
-    languages = large_enough.orderBy(F.desc("n_words"), "lang").limit(max_languages).collect()
-
-    spoken = known.where(F.col("lang").isin([row.lang for row in languages]))
-    counts = spoken.select("lang", F.explode(words(text_or_empty())).alias("word")).groupBy("lang", "word").count()
-    # Each task keeps only its own leading words before the shuffle, so no task receives a language's vocabulary.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    leading = counts.withColumn("rank", rank).where(F.col("rank") <= common_words).collect()
 
-    references = []
-    for language in languages:
-        own = sorted((row for row in leading if row.lang == language.lang), key=lambda row: row.rank)
-        found = [row["count"] for row in own]
-        word_shares = _shares([*found, language.n_words - sum(found)])
-        references.append(
-            LanguageReference(language.lang, _shares(language.classes), [row.word for row in own], word_shares)
-        )
-    return references
+    common_words: int = 20
+    min_words: int = 1000
+    max_languages: int = 250
+
+
+def fit_references(documents: DataFrame, settings: ReferenceSettings = ReferenceSettings()) -> list[LanguageReference]:
+    """Describe each `lang` by the characters and words of all its documents, for example of a trusted corpus.
+
+    Ties between words or languages go to the first in the alphabet. Documents without a language are not counted.
+    """
+    return _references(with_text_counts(documents.select("lang", "text")), _common_words(documents, settings), settings)
 
 
 def apply_rules(
-    documents: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    documents: DataFrame,
+    references: Sequence[LanguageReference] | ReferenceSettings = ReferenceSettings(),
+    rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """One row per row of `documents` (doc_id, text, lang), with its counts, distances and verdict.
 
     `base_failed` marks texts that are too short or too repetitive. The others are `kept` unless class_distance or
     word_distance, each taken to the nearest reference, is beyond its limit. A wrong or missing `lang` therefore does
-    no harm, while a language that has no reference is judged by the base rules alone.
+    no harm, while a language that has no reference is judged by the base rules alone. Given settings in place of
+    references, these are fitted on `documents` as `fit_references` would, but from the counts that are taken anyway.
 
     A null text is empty: its counts are 0, its distances null, and it fails. Texts of any length are read whole.
     Equally near languages tie to the first in the alphabet. Repeated rows and null ids pass through like any others,
     other columns are ignored, and no rows give no rows.
     """
-    vocabulary = sorted({word for reference in references for word in reference.common_words})
-    counted = with_repeated_words(with_text_counts(documents.select("doc_id", "lang", "text")))
-    counted = computed_once(counted, hits=F.filter("words", lambda word: word.isin(vocabulary))).drop("words")
-    tally = F.transform(
-        F.array_distinct("hits"), lambda word: F.struct(word, F.size("hits") - F.size(F.array_remove("hits", word)))
+    if isinstance(references, ReferenceSettings):
+        common = _common_words(documents, references)
+        counted = materialize(_counts(documents, {word for counts in common.values() for word in counts}))
+        return _verdicts(counted, _references(counted, common, references), rules)
+    vocabulary = {word for reference in references for word in reference.common_words}
+    return _verdicts(computed_once(_counts(documents, vocabulary)), references, rules)
+
+
+def _common_words(documents: DataFrame, settings: ReferenceSettings) -> dict[str, dict[str, int]]:
+    """For each language, the counts of its most frequent words, highest first."""
+    spoken = documents.where(F.col("lang").isNotNull()).select("lang", F.explode(words(text_or_empty())).alias("word"))
+    # Each task keeps only its own leading words before the shuffle, so no task receives a language's vocabulary.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    ranked = spoken.groupBy("lang", "word").count().withColumn("rank", rank)
+    languages = ranked.where(F.col("rank") <= settings.common_words).groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("leading"), F.sum("count").alias("size")
+    )
+    largest = languages.orderBy(F.desc("size"), "lang").limit(settings.max_languages).collect()
+    return {row.lang: {word: count for _, word, count in row.leading} for row in largest}
+
+
+def _references(
+    counted: DataFrame, common: Mapping[str, Mapping[str, int]], settings: ReferenceSettings
+) -> list[LanguageReference]:
+    class_sums = F.array(*(F.sum(F.col("classes")[place]) for place in range(len(CHARACTER_CLASSES))))
+    totals = counted.where(F.col("lang").isin(list(common))).groupBy("lang").agg(F.sum("n_words"), class_sums)
+    references = []
+    for lang, n_words, classes in sorted(totals.collect()):
+        if n_words >= settings.min_words:
+            found = common[lang].values()
+            word_shares = _shares([*found, n_words - sum(found)])
+            references.append(LanguageReference(lang, _shares(classes), list(common[lang]), word_shares))
+    return references
+
+
+def _counts(documents: DataFrame, vocabulary: set[str]) -> DataFrame:
+    """Each row's text counts, and a `tally` of its words from the vocabulary: the lengths of their runs when sorted."""
+    hits, ends = F.col("hits"), F.col("ends")
+    run_ends = F.array_compact(F.transform(hits, lambda word, at: F.when(~word.eqNullSafe(F.get(hits, at + 1)), at)))
+    runs = F.transform(ends, lambda end, run: F.struct(hits[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1))))
+    return (
+        with_repeated_words(with_text_counts(documents.select("doc_id", "lang", "text")))
+        .withColumn("hits", F.sort_array(F.filter("words", lambda word: word.isin(sorted(vocabulary)))))
+        .withColumn("ends", run_ends)
+        .withColumn("tally", F.map_from_entries(runs))
+        .drop("words", "hits", "ends")
     )
-    counted = computed_once(counted, tally=F.map_from_entries(tally)).drop("hits")
 
+
+def _verdicts(counted: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
     def word_histogram(reference: Column) -> Column:
         found = F.transform(reference["common_words"], lambda word: F.zeroifnull(F.try_element_at("tally", word)))
         return F.array_append(found.cast("array<long>"), F.col("n_words") - _total(found).cast("long"))
 
     def by_words(reference: Column) -> Column:
-        distance = jensen_shannon(word_histogram(reference), F.col("n_words"), reference["word_shares"])
+        distance = _jensen_shannon(word_histogram(reference), F.col("n_words"), reference["word_shares"])
         return F.struct(distance.alias("distance"), reference["lang"].alias("lang"))
 
     def by_classes(reference: Column) -> Column:
-        return jensen_shannon(F.col("classes"), F.col("n_chars"), reference["class_shares"])
+        return _jensen_shannon(F.col("classes"), F.col("n_chars"), reference["class_shares"])
 
     constants = _as_constants(references)
     measured = computed_once(
@@ -131,14 +166,16 @@ def apply_rules(
     )
 
 
-def jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
+def _jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     """The Jensen-Shannon distance, to base 2, of `counts` that sum to `total` from `shares`. Null if the total is 0."""
 
-    def divergence(count: Column, expected: Column) -> Column:
-        seen = F.try_divide(count, total)
-        return (_plogp(seen) + _plogp(expected)) / 2 - _plogp((seen + expected) / 2)
+    def overlap(seen: Column, expected: Column) -> Column:
+        both = seen * F.log1p(expected / seen) + expected * F.log1p(seen / expected)
+        return F.when((seen > 0) & (expected > 0), both).otherwise(0.0)
 
-    return F.sqrt(F.abs(_total(F.zip_with(counts, shares, divergence))))
+    # The divergence is 1 for histograms with no bin in common, less a term for each bin that they share.
+    shared = _total(F.zip_with(F.transform(counts, lambda count: count / total), shares, overlap))
+    return F.when(total > 0, F.sqrt(F.abs(1 - shared / (2 * math.log(2)))))
 
 
 def _too_far(distance: str, sample: str, bins: int, limit: float, rules: QualityRules) -> Column:
@@ -152,10 +189,6 @@ def _as_constants(references: Sequence[LanguageReference]) -> Column:
     return F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), f"array<struct<{fields}>>")
 
 
-def _plogp(share: Column) -> Column:
-    return F.when(share == 0, 0.0).otherwise(share * F.log2(share))
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -12,7 +12,7 @@ from latemile.llm.license_scan import scan_licenses
 from latemile.llm.mixing import Level, Mixture, mix
 from latemile.llm.packing import pack
 from latemile.llm.quality_classifier import fit_quality_model, score_quality
-from latemile.llm.quality_rules import apply_rules, fit_references
+from latemile.llm.quality_rules import apply_rules
 from latemile.llm.rule_ensemble import RuleEnsemble
 from latemile.llm.sharding import assign_shards
 from latemile.llm.tokenizing import token_pieces
@@ -53,8 +53,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, its distances from the corpus's own languages, and whether it is kept."""
-    documents = read_table(spark, folder, "documents")
-    return apply_rules(documents, fit_references(documents))
+    return apply_rules(read_table(spark, folder, "documents"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

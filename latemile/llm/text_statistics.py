@@ -1,6 +1,9 @@
 """Counts of characters, lines and repeated words in a text, as Spark expressions."""
 
-from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+from operator import and_
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +12,12 @@ from latemile.llm.documents import BLANKS, computed_once, filled_lines, text_or_
 
 # Every character is in one class. Letters of scripts without case count as lower case, and symbols are all the rest.
 CHARACTER_CLASSES = ("lower", "blank", "upper", "digit", "punctuation", "symbol")
-_LOWER = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_LESS_COMMON = {
+_MEMBERS = {
+    "lower": r"\p{Ll}\p{Lo}\p{Lm}\p{M}",
     "upper": r"\p{Lu}\p{Lt}",
     "digit": r"\p{N}",
-    "punctuation": r""".,;:!?'"()\-¿¡«»‘’“”„–—…、。，！？""",
+    "punctuation": r""".,;:!?'"()\-¿¡«»‘-„–—…、。，！？""",
+    "marks": r"#*$%\&|<>",
 }
 
 
@@ -26,59 +30,46 @@ def with_text_counts(frame: DataFrame) -> DataFrame:
     classes: the number of characters in each of the CHARACTER_CLASSES.
     """
     text = text_or_empty()
-    # Prose is nearly all lower case and blanks. Dropping them in one pass leaves little for the other patterns to read.
-    parts = computed_once(
-        frame, words=words(text), lines=filled_lines(text), rest=F.regexp_replace(text, f"[a-z{BLANKS}{_LOWER}]+", "")
-    )
+    # Prose is nearly all a to z and blanks. With those gone, little is left to strip the other classes from in turn.
+    rest = F.regexp_replace(text, f"[{ascii_lowercase}{BLANKS}]+", "")
+    parts = frame.withColumns({"words": words(text), "lines": filled_lines(text), "rest": rest})
+    for name, members in _MEMBERS.items():
+        parts = parts.withColumn("rest", F.regexp_replace("rest", f"[{members}]+", ""))
+        parts = parts.withColumn(f"without_{name}", F.length("rest").cast("long"))
     counts = {
         "n_chars": F.length(text),
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": _count(r"#*$%\&|<>"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_rest": F.length("rest"),
-        **{name: _count(members) for name, members in _LESS_COMMON.items()},
     }
     counted = parts.withColumns({name: count.cast("long") for name, count in counts.items()})
-    classes = F.array(
-        F.col("word_chars") - F.col("n_rest"),
-        F.col("n_chars") - F.col("word_chars"),
-        *_LESS_COMMON,
-        F.col("n_rest") - sum(map(F.col, _LESS_COMMON)),
-    )
-    return counted.withColumn("classes", classes).drop("text", "lines", "rest", "n_rest", *_LESS_COMMON)
+    remaining = map(F.col, ["n_chars", "word_chars", *(f"without_{name}" for name in _MEMBERS)])
+    blank, lower, upper, digit, punctuation, marks = (before - after for before, after in pairwise(remaining))
+    classes = F.array(lower, blank, upper, digit, punctuation, "without_punctuation").alias("classes")
+    return counted.select(*frame.drop("text").columns, "words", *counts, marks.alias("n_symbols"), classes)
 
 
 def with_repeated_words(frame: DataFrame, width: int = 3) -> DataFrame:
     """Add n_repeat_words: the `words` that lie in a window of `width` words that occurs twice or more.
 
-    Sorting brings equal windows together, so the cost is n log n in the length of the text. They are first sorted as
-    numbers, a hash above a position, and only those whose hashes collide are sorted again by their words.
+    Sorting brings equal windows together, so the cost is n log n in the length of the text.
     """
-
-    def window(start: Column) -> list[Column]:
-        return [F.col("words")[start + shift] for shift in range(width)]
-
-    def hash_and_start(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), 31).bitwiseOR(start)
-
-    def words_and_start(packed: Column) -> Column:
-        start = packed.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
-
-    starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width)).otherwise(F.array())
-    hashed = computed_once(frame, by_hash=F.sort_array(F.transform(starts, hash_and_start)))
-    suspects = _equal_to_a_neighbour(F.col("by_hash"), lambda packed: F.shiftright(packed, 31))
-    spelt = computed_once(hashed, by_words=F.sort_array(F.transform(suspects, words_and_start)))
-    repeated = _equal_to_a_neighbour(F.col("by_words"), lambda entry: entry["window"])["start"]
-    covered = F.flatten(F.transform(repeated, lambda start: F.array(*(start + shift for shift in range(width)))))
-    return spelt.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long")).drop("by_hash", "by_words")
-
-
-def _count(members: str) -> Column:
-    return F.length(F.regexp_replace("rest", f"[^{members}]+", ""))
-
-
-def _equal_to_a_neighbour(entries: Column, key: Callable[[Column], Column]) -> Column:
-    return F.filter(entries, lambda entry, at: key(entry).isin(key(F.get(entries, at - 1)), key(F.get(entries, at + 1))))
+    count = F.greatest(F.size("words") - (width - 1), F.lit(0))
+    places = [f"word_{shift}" for shift in range(width)]
+    shifted = (F.slice("words", shift + 1, count).alias(place) for shift, place in enumerate(places))
+    windows = F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("start")))
+
+    def starts_if_equal(one: Column, other: Column) -> Column:
+        # Sorted neighbours mostly differ in their last word.
+        equal = reduce(and_, (one[place] == other[place] for place in reversed(places)))
+        return F.when(equal, F.array(one["start"], other["start"])).otherwise(F.array())
+
+    def moved(shift: int) -> Column:
+        return F.transform("starts", lambda start: start + shift)
+
+    paired = computed_once(frame.withColumn("windows", windows), following=F.slice("windows", 2, count))
+    starts = F.array_distinct(F.flatten(F.zip_with("windows", "following", starts_if_equal)))
+    found = paired.withColumn("starts", starts)
+    covered = F.array_distinct(F.concat("starts", *map(moved, range(1, width))))
+    return found.select(*frame.columns, F.size(covered).cast("long").alias("n_repeat_words"))

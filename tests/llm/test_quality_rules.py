@@ -6,7 +6,7 @@ import random
 import pytest
 
 from latemile.llm import queries, sql
-from latemile.llm.quality_rules import LanguageReference, QualityRules, apply_rules, fit_references
+from latemile.llm.quality_rules import LanguageReference, QualityRules, ReferenceSettings, apply_rules, fit_references
 from tests.llm.support import documents, documents_sql, odd_documents, prose, stored_rows, uses_python
 from tests.support import assert_same_rows, by_key, executed_plan, rows_of
 
@@ -47,8 +47,8 @@ def test_counts_of_awkward_texts(spark):
 
 
 def test_references_count_every_document_of_a_language(spark):
-    rows = [(1, "b b a A1.", "x"), (2, "a c #", "x"), (3, "few", "y"), (4, "no language at all here", None), (5, None, "x")]
-    assert fit_references(documents(spark, rows), common_words=2, min_words=2) == [
+    rows = [(1, "b b a A1.", "x"), (2, "a c #", "x"), (3, "few", "y"), (4, "no language here", None), (5, None, "x")]
+    assert fit_references(documents(spark, rows), ReferenceSettings(common_words=2, min_words=2)) == [
         LanguageReference("x", [count / 14 for count in (5, 5, 1, 1, 1, 1)], ["a", "b"], [2 / 7, 2 / 7, 3 / 7])
     ]
 
@@ -80,7 +80,8 @@ def test_verdicts_and_guards(spark):
 
 def test_odd_rows(spark):
     frame = odd_documents(spark)
-    result = apply_rules(frame, fit_references(frame))
+    result = apply_rules(frame)
+    assert_same_rows(result, apply_rules(frame, fit_references(frame)))
     assert rows_of(result.selectExpr("doc_id", "n_words", "kept", "word_distance IS NULL")) == [
         *((doc_id, 0, False, True) for doc_id in (1, 2, 3)),
         *[(4, 60, True, False)] * 2,
@@ -88,8 +89,7 @@ def test_odd_rows(spark):
         (7, 2, False, False),
         (None, 60, True, False),
     ]
-    nothing = documents(spark, [])
-    assert apply_rules(nothing, fit_references(nothing)).isEmpty()
+    assert apply_rules(documents(spark, [])).isEmpty()
 
 
 def test_a_long_text_of_one_word(spark):
