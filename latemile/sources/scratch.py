@@ -7,9 +7,11 @@ application ends.
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from latemile.sources.parquet import write_parquet
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+Arguments = ParamSpec("Arguments")
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -87,6 +90,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return ScratchTable(frame).frame
 
 
+def keeps_only_its_result(operator: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """For an operator with large intermediate tables and a small result: write that down, and remove the others."""
+
+    @wraps(operator)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(materialize, operator(*arguments, **options))
+
+    return run
+
+
 def as_lookup(frame: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined to rows that may crowd on one key.
 

@@ -133,6 +133,17 @@ def test_scratch_tables_live_in_the_checkpoint_folder_and_remove_only_themselves
         OwnFolder(spark, str(tmp_path))
 
 
+def test_an_operator_can_remove_all_its_scratch_tables_but_the_result(pairs):
+    steps = []
+
+    @scratch.keeps_only_its_result
+    def doubled(frame):
+        steps.append(ScratchTable(frame))
+        return steps[0].frame.selectExpr("value * 2 AS value")
+
+    assert rows_of(doubled(pairs(a=1))) == [(2,)] and not steps[0].folder.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
