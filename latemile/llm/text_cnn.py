@@ -1,4 +1,4 @@
-"""A convolutional text classifier in NumPy (after Kim, Convolutional Neural Networks for Sentence Classification, 2014).
+"""A convolutional text classifier in NumPy (Kim, Convolutional Neural Networks for Sentence Classification, 2014).
 
 A word's vector is the sum of the hashed embeddings of the word and of its stems, so that inflected forms share what is
 learnt. Filters of several widths slide over the text, each keeps its strongest response, and a logistic layer weighs
@@ -92,7 +92,7 @@ def train(texts: pa.StringArray, labels: np.ndarray, settings: NetworkSettings =
     dense = [model.kernel, model.filter_bias, model.output, model.output_bias]
     moments = [np.zeros((2, *weights.shape)) for weights in dense]
     for step in range(1, settings.steps + 1):
-        chosen = np.concatenate([random.choice(members, settings.batch_texts // 2) for members in classes])
+        chosen = np.concatenate([random.permutation(members)[: settings.batch_texts // 2] for members in classes])
         batch = Ragged(chosen, np.arange(len(chosen) + 1)).expand(places)
         batch = batch.where(random.random(len(batch.values)) >= settings.word_dropout)
         (touched, embedding_slopes), dense_slopes = gradients(model, rows, batch, labels[chosen])

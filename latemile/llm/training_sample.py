@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from latemile.llm.documents import text_or_empty
 from latemile.sources.scratch import as_lookup, materialize
 
+# No text may take more of a sample's bytes than this, so that a few long ones neither crowd out nor slow down the rest.
+MAX_SHARE_OF_SAMPLE = 1 / 128
+
 
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of doc_id, written as text, leaves the remainder `fold`. A null id is in no fold."""
@@ -32,7 +35,8 @@ def labelled_sample(
     sample = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     if max_bytes is None:
         return sample
-    sample = materialize(sample.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= max_bytes))
+    sized = sample.withColumn("bytes", F.octet_length("text"))
+    sample = materialize(sized.where(F.col("bytes") <= max_bytes * MAX_SHARE_OF_SAMPLE))
     so_far = F.sum("bytes").over(Window.orderBy(draw, "doc_id"))
     fitting = sample.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_bytes)
     return sample.join(as_lookup(fitting), "doc_id").select("doc_id", "label", "text")

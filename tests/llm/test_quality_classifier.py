@@ -58,13 +58,14 @@ def test_held_out_labels_do_not_reach_the_model(spark, tiny_data, tmp_path):
 
 
 def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
-    frame = documents(spark, [(doc_id, "x" * 10) for doc_id in (*range(50), 0)])
+    frame = documents(spark, [(doc_id, "x" * 10) for doc_id in (*range(300), 0)])
     marks = [*((doc_id, doc_id % 2) for doc_id in range(3, 500)), (0, 0), (0, 1), (1, None), (2, 7), (None, 1)]
     labels = binary_labels(literal_frame(spark, marks, "doc_id bigint, good int"), "good")
-    whole = by_key(labelled_sample(frame, labels, 100, seed=0), "doc_id")
-    assert len(whole) == 48 and whole[0]["label"] == 1
+    whole = by_key(labelled_sample(frame, labels, 1000, seed=0), "doc_id")
+    assert len(whole) == 298 and whole[0]["label"] == 1
     assert labelled_sample(frame, labels, 20, seed=0).count() == 20
-    assert labelled_sample(frame, labels, 20, seed=0, max_bytes=75).count() == 7
+    assert labelled_sample(frame, labels, 200, seed=0, max_bytes=1505).count() == 150
+    assert labelled_sample(frame, labels, 200, seed=0, max_bytes=1000).isEmpty(), "each text is too large a share"
 
 
 def test_odd_rows(spark):

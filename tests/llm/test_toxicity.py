@@ -75,14 +75,15 @@ def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
     groups = [("low", 0.1, 0.35), ("high", 0.855, 1.0), ("apart", 0.0, 0.99), (None, 0.1, 0.2)]
     rows = [(lang, score, label) for lang, *pair in groups for label, score in enumerate(pair)] * 5
     rows += [("rare", 0.1, 0), ("rare", 0.2, 1)]
-    scores = literal_frame(spark, [(at, *row[:2]) for at, row in enumerate(rows)], "doc_id long, lang string, score double")
+    numbered = [(at, lang, score) for at, (lang, score, _) in enumerate(rows)]
+    scores = literal_frame(spark, numbered, "doc_id long, lang string, score double")
     thresholds = calibrate_thresholds(scores, literal_frame(spark, enumerate(row[2] for row in rows), LABELS), 0.7)
     assert rows_of(thresholds) == [("apart", 0.7), ("high", 0.86), ("low", 0.35)]
     flagged = flag_toxic(scores, thresholds, 0.7).where("flagged").select("lang", "score").distinct()
     assert rows_of(flagged) == [("apart", 0.99), ("high", 1.0), ("low", 0.35)]
 
 
-@pytest.mark.parametrize("marks", [[], [(1, 1)], [(1, 0), (2, 1)], [(1, 0), (4, 1), (7, 0)]])
+@pytest.mark.parametrize("marks", [[], [(1, 1)], [(1, 0), (2, 1)], [(1, 0), (4, 1), (6, 1), (7, 0)]])
 def test_odd_rows(spark, marks):
     frame, quick = odd_documents(spark), replace(NetworkSettings(), steps=5)
     model = fit_toxicity_model(frame, literal_frame(spark, marks, LABELS), quick)
