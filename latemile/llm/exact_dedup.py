@@ -20,7 +20,14 @@ from latemile.llm.fuse_filter import FuseFilter
 from latemile.operators.hot_groups import join_groups
 from latemile.shipping import ship_library
 from latemile.sources.parquet import write_parquet
-from latemile.sources.scratch import ScratchTable, as_lookup, materialize, prefiltered, scratch_folder
+from latemile.sources.scratch import (
+    ScratchTable,
+    as_lookup,
+    keeps_only_its_result,
+    materialize,
+    prefiltered,
+    scratch_folder,
+)
 
 KEYS_PER_FILTER = 100_000
 _FILTER_SCHEMA = "shard bigint, seed int, segment_length int, cells binary"
@@ -106,6 +113,7 @@ def verdicts(*batches: ScreenedBatch) -> DataFrame:
     )
 
 
+@keeps_only_its_result
 def deduplicate(documents: DataFrame, batches: int = 2) -> DataFrame:
     """The `verdicts` on a whole table, taken in as batches of ascending ids, so that each text's lowest id stays.
 
@@ -114,13 +122,14 @@ def deduplicate(documents: DataFrame, batches: int = 2) -> DataFrame:
     """
     documents = identified(documents.select("doc_id", "text"))
     cuts = sorted(set(documents.approxQuantile("doc_id", [step / batches for step in range(1, batches)], 0.01)))
-    folder = scratch_folder(documents.sparkSession).path
+    folder = scratch_folder(documents.sparkSession)
     screened, snapshots = [], []
     for low, high in pairwise([None, *map(int, cuts), None]):
         batch = documents if low is None else documents.where(F.col("doc_id") >= low)
         screened.append(_screen(batch if high is None else batch.where(F.col("doc_id") < high), snapshots))
         if high is not None:
-            snapshots.append(screened[-1].seal(f"{folder}/snapshot-{len(snapshots)}"))
+            snapshots.append(screened[-1].seal(f"{folder.path}/snapshot-{len(snapshots)}"))
+    folder.remove()
     return verdicts(*screened)
 
 

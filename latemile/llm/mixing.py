@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latemile.sources.scratch import ScratchTable, as_lookup, materialize
+from latemile.sources.scratch import ScratchTable, as_lookup
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add the `budget` to leaves with a `path` of names and a `supply` of tokens. Those that can get none are left out."""
+    """Add the `budget` to leaves with a `path` of names and a `supply` of tokens, less those that can get none."""
     table = ScratchTable(leaves, F.zeroifnull(F.sum("supply")).alias("supply"))
     total = mixture.share * table.measured["supply"] if mixture.tokens is None else mixture.tokens
     depths = range(len(mixture.levels))

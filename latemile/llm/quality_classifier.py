@@ -37,7 +37,8 @@ def score_quality(documents: DataFrame, model: RuleEnsemble) -> DataFrame:
     that ties with a rule's bound is not above it. Repeated rows and null ids pass through like any others. A column
     named score is replaced and all others are kept. No rows give no rows.
     """
-    return _scored(documents, model).select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
+    extended = F.col("row").withField("score", F.col("score"))
+    return _scored(documents, model).select(extended.alias("row")).select("row.*")
 
 
 def filter_quality(documents: DataFrame, model: RuleEnsemble, threshold: float) -> DataFrame:

@@ -77,7 +77,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being good, from rules learnt on the labels outside the held-out fold."""
-    scored = score_quality(read_table(spark, folder, "documents").select("doc_id", "text"), quality_model(spark, folder))
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(documents, quality_model(spark, folder))
     return scored.select(*_prediction(in_fold(*QUALITY_HOLDOUT), QUALITY_THRESHOLD))
 
 
@@ -102,7 +103,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document, with the checksum of its ids and its place in a training sequence."""
-    return pack_with_checksums(read_table(spark, folder, "documents"))
+    return pack(checksummed_pieces(read_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -119,11 +120,11 @@ def domain() -> Column:
     return F.coalesce(*named, F.lit("web"))
 
 
-def pack_with_checksums(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Tokenize and pack, with `ids_crc32` in place of the ids. The folder defaults to the variable TOKENIZER_DIR."""
+def checksummed_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The `token_pieces` with the `ids_crc32` of their ids. The folder defaults to the variable TOKENIZER_DIR."""
     tokenizer_file = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _prediction(held_out: Column, threshold: float) -> list[Column]:

@@ -85,7 +85,9 @@ def header_fields(head: Column) -> Column:
     parts = F.transform(
         F.filter(lines, lambda line, at: (at > 0) & line.contains(":")), lambda line: F.split(line, ":", 2)
     )
-    return F.transform(parts, lambda part: F.struct(part[0].alias("name"), F.btrim(part[1], F.lit(" \t")).alias("value")))
+    return F.transform(
+        parts, lambda part: F.struct(part[0].alias("name"), F.btrim(part[1], F.lit(" \t")).alias("value"))
+    )
 
 
 def field_value(fields: Column, name: str) -> Column:

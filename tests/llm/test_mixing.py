@@ -53,9 +53,9 @@ def test_budgets_of_an_uneven_tree(spark, tokens):
 
 
 def test_each_leaf_takes_a_prefix_of_its_epochs(spark, no_broadcasts):
-    draw = random.Random(0)
-    rows = [(at, "w " * draw.randint(0, 30), draw.choice(["en", "de", None]), draw.choice("abbbbbb")) for at in range(900)]
-    frame, mixture, size = documents(spark, rows), Mixture(LEVELS, share=1.4, max_epochs=3, seed=5), F.length("text") / 2
+    draw, languages = random.Random(0), ["en", "de", None]
+    rows = [(at, "w " * draw.randint(0, 30), draw.choice(languages), draw.choice("abbbbbb")) for at in range(900)]
+    frame, mixture = documents(spark, rows), Mixture(LEVELS, share=1.4, max_epochs=3, seed=5)
     epochs = frame.withColumn("epoch", F.explode(F.lit([0, 1, 2]).cast("array<long>")))
     streams, supplies = defaultdict(list), Counter()
     for row in epochs.orderBy("epoch", F.xxhash64(F.lit(5), "epoch", "doc_id")).collect():
@@ -68,7 +68,8 @@ def test_each_leaf_takes_a_prefix_of_its_epochs(spark, no_broadcasts):
             if taken < budget or row.epoch < whole_epochs:
                 expected.append((row.doc_id, row.epoch))
                 taken += len(row.text) // 2
-    assert sorted(rows_of(mix(frame.repartition(3), mixture, size.cast("long")).select("doc_id", "epoch"))) == sorted(expected)
+    mixed = mix(frame.repartition(3), mixture, word_count(F.col("text")))
+    assert sorted(rows_of(mixed.select("doc_id", "epoch"))) == sorted(expected)
     assert {epoch for _, epoch in expected} == {0, 1, 2}
 
 

@@ -1,6 +1,7 @@
 """The Feistel shuffle as a permutation, and the shards that it gives."""
 
 import zlib
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -25,7 +26,8 @@ def test_the_shuffle_is_a_permutation_with_an_inverse(spark, rows):
 def test_places_are_computable_in_a_table_of_a_trillion_rows(spark):
     shuffle = FeistelShuffle(10**12 + 1)
     moved = spark.range(10**12 - 50, 10**12 + 1).withColumn("position", shuffle.position(F.col("id")))
-    assert moved.where((shuffle.row_number(F.col("position")) == F.col("id")) & (F.col("position") <= 10**12)).count() == 51
+    found_again = shuffle.row_number(F.col("position")) == F.col("id")
+    assert moved.where(found_again & (F.col("position") <= 10**12)).count() == 51
 
 
 def test_the_query_fills_forty_shards_evenly(spark, sample_data):
@@ -33,7 +35,8 @@ def test_the_query_fills_forty_shards_evenly(spark, sample_data):
     assert not uses_python(frame)
     placed = by_key(frame, "doc_id")
     assert sorted(row["slot"] * 40 + row["shard"] for row in placed.values()) == list(range(len(placed)))
-    assert {doc_id: (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) for doc_id, row in placed.items()} == {
+    described = itemgetter("size", "text_crc32", "law", "grown_shard")
+    assert {doc_id: described(row) for doc_id, row in placed.items()} == {
         row["doc_id"]: (len(row["text"].encode()) + 16, zlib.crc32(row["text"].encode()), "rows", None)
         for row in stored_rows(sample_data)
     }
@@ -42,7 +45,8 @@ def test_the_query_fills_forty_shards_evenly(spark, sample_data):
 def test_only_the_seed_changes_the_places_and_files_keep_them(spark, many_partitions, tmp_path):
     frame = documents(spark, [(row // 3, str(row)) for row in range(200)])
     sharded = assign_shards(frame, 7)
-    assert rows_of(sharded) == rows_of(assign_shards(frame.repartition(5), 7)) != rows_of(assign_shards(frame, 7, seed=1))
+    assert rows_of(sharded) == rows_of(assign_shards(frame.repartition(5), 7))
+    assert rows_of(sharded) != rows_of(assign_shards(frame, 7, seed=1))
     write_shards(sharded, f"{tmp_path}/shards")
     files = sorted(tmp_path.glob("shards/shard=3/*.parquet"))
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(29))
