@@ -5,6 +5,8 @@ A null text counts as empty, and texts of any length are used whole. Deduplicati
 without an id; ties go to the lowest id. An empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from latemile.llm.documents import only_kept, text_or_empty, word_count
 from latemile.llm.exact_dedup import deduplicate
 from latemile.llm.jaccard_join import jaccard_join
 from latemile.llm.mixing import Mixture, mix
+from latemile.llm.packing import assemble_sequences, pack
 from latemile.llm.quality_classifier import filter_quality
+from latemile.session import build_session
 from latemile.sources.scratch import ScratchTable
 
 # One epoch, so that mixing does not bring back the repeats that were just removed.
@@ -42,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return queries.pack_with_checksums(docs)
+    """Every piece of every document, with its token ids and its place in a training sequence."""
+    return pack(queries.checksummed_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -57,7 +61,22 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared checkpoint folder and read by the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = ScratchTable(stage(spark, docs, sf_dir)).frame
-    return docs
+    (_, first), *later = STAGES
+    result = ScratchTable(first(spark, queries.read_table(spark, sf_dir, "documents"), sf_dir))
+    for _, stage in later:
+        with result as docs:
+            result = ScratchTable(stage(spark, docs.frame, sf_dir))
+    return result.frame
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Write the packed training sequences of a corpus as Parquet.")
+    parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_folder", help="must not exist yet")
+    options = parser.parse_args()
+    pieces = run(build_session("latemile corpus"), options.data_folder)
+    assemble_sequences(pieces).write.parquet(options.output_folder)
+
+
+if __name__ == "__main__":
+    main()
