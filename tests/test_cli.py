@@ -9,7 +9,7 @@ from latemile.model.dataset import split_orders
 from latemile.model.forest import load_model
 from latemile.sources.catalog import Catalog
 from latemile.sources.database import Database
-from tests.support import export_csv
+from tests.support import export_csv, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 

@@ -145,7 +145,8 @@ def test_a_silent_order_falls_overdue_and_leaves_the_list_when_delivered(inbox,
 @pytest.mark.parametrize("job", ["mart", "kpis", "risk"])
 def test_a_small_batch_reads_a_small_part_of_the_stored_tables(spark, odd_data, inbox, target, monkeypatch, job):
     def deliver(numbers):
-        orders = [(f"k{n}", f"k{n}", "delivered", "2018-01-01", None, None, "2018-01-09", "2018-01-08") for n in numbers]
+        times = "2018-01-01", None, None, "2018-01-09", "2018-01-08"
+        orders = [(f"k{n}", f"k{n}", "delivered", *times) for n in numbers]
         inbox.deliver(ORDERS, orders)
         inbox.deliver(ORDER_UPDATES, [(1, "2018-02-01", "2018-02-01", *order) for order in orders])
         inbox.deliver(REVIEWS, [(f"k{n}", f"k{n}", 5) for n in numbers])
