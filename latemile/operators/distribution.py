@@ -1,7 +1,9 @@
 """How a numeric column is distributed: exact and sketched percentiles, histograms and correlations."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ def describe(
     """Exact `value_count`, `mean`, sample `stddev`, `min`, interpolated percentiles and `max` per group.
 
     Nulls are skipped. Spark's own exact percentile gathers a group's distinct values in one buffer. Here
-    they stay spread out, and a running count tells which of them hold the wanted positions.
+    they stay spread out, and a running count tells which slices hold the wanted positions. Only those are sorted.
     """
     value, rows = F.col("value"), F.col("rows")
     counts = (
@@ -27,7 +29,10 @@ def describe(
         .groupBy(*by, F.col(column).cast("double").alias("value"))
         .agg(F.count("*").alias("rows"))
     )
-    placed = with_running_totals(counts.withColumn("mass", rows * value), ["value"], ["rows", "mass"], by)
+    offsets = [(F.col("rows_total") - 1) * fraction - F.col("rows_before") for fraction in percentiles.values()]
+    holds_a_position = reduce(or_, (offset.between(-1, rows) for offset in offsets), F.lit(False))
+    weighed = counts.withColumn("mass", rows * value)
+    placed = with_running_totals(weighed, ["value"], ["rows", "mass"], by, exact_where=holds_a_position)
     count = F.sum(rows)
     mean = F.col("mass_total") / F.col("rows_total")
 

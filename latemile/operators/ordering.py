@@ -9,20 +9,32 @@ from latemile.sources.scratch import as_lookup, materialize
 
 
 def with_running_totals(
-    frame: DataFrame, order_by: Sequence[Column | str], amounts: Sequence[str], by: Sequence[str] = ()
+    frame: DataFrame,
+    order_by: Sequence[Column | str],
+    amounts: Sequence[str],
+    by: Sequence[str] = (),
+    exact_where: Column | None = None,
 ) -> DataFrame:
     """Add `<amount>_before`, the sum over earlier rows of the group, and `<amount>_total`, over all of them.
 
     `order_by` must not tie within a group. A window over the group would be one task, so the rows are cut
     into sorted slices of even size. These are written down, because their bounds come from a sample and
     would differ if they were computed again.
+
+    `exact_where` is a condition on a whole slice, taken as one row. The rows of slices that fail it are neither
+    shuffled nor sorted again, and all get the sums from before their slice.
     """
     sliced = materialize(frame.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id()))
-    return running_totals_by_slice(sliced, "_range", order_by, amounts, by).drop("_range")
+    return running_totals_by_slice(sliced, "_range", order_by, amounts, by, exact_where).drop("_range")
 
 
 def running_totals_by_slice(
-    frame: DataFrame, slice_by: str, order_by: Sequence[Column | str], amounts: Sequence[str], by: Sequence[str]
+    frame: DataFrame,
+    slice_by: str,
+    order_by: Sequence[Column | str],
+    amounts: Sequence[str],
+    by: Sequence[str],
+    exact_where: Column | None = None,
 ) -> DataFrame:
     """`with_running_totals` for rows that are already cut into consecutive slices. `frame` is read twice.
 
@@ -37,6 +49,7 @@ def running_totals_by_slice(
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             "_slice",
+            *amounts,
             *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_before") for name in amounts),
             *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts),
         )
@@ -46,7 +59,10 @@ def running_totals_by_slice(
         f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows))
         for name in amounts
     }
-    return sliced.join(slices, "_slice").withColumns(before).drop("_slice")
+    if exact_where is None:
+        return sliced.join(slices.drop(*amounts), "_slice").withColumns(before).drop("_slice")
+    placed = sliced.join(as_lookup(slices.withColumn("_exact", exact_where).drop(*amounts)), "_slice")
+    return placed.where("_exact").withColumns(before).union(placed.where("NOT _exact")).drop("_slice", "_exact")
 
 
 def with_row_number(frame: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
