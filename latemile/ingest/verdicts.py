@@ -49,8 +49,10 @@ def full_verdicts(records: DataFrame, stored: TableStore, tables: Sequence[Table
         .when(F.col("dangles"), REPAIRED)
         .otherwise(ACCEPTED)
     )
+    # Records without a key, such as all points, would meet in one task. What they match cannot change their verdict.
+    spread = judged.withColumn("key", F.coalesce("key", F.col("record_id").cast("string")))
     return (
-        judged.join(dangling.select("record_id", F.lit(True).alias("dangles")), "record_id", "left")
+        spread.join(dangling.select("record_id", F.lit(True).alias("dangles")), "record_id", "left")
         .join(_contested_keys(candidates), ["table_name", "key"], "left")
         .select(*records.columns, "fields", verdict.alias("verdict"))
     )

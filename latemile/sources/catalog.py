@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class Catalog:
     def replace(self, name: str, frame: DataFrame) -> int:
         writer = frame.write
         if self.order_buckets and "order_id" in frame.columns:
-            # Without the repartition every task would write a file for every bucket.
-            writer = frame.repartition(self.order_buckets, "order_id").write.bucketBy(self.order_buckets, "order_id")
+            # Otherwise every task would write a file for every bucket. Rebalancing still splits a hot order's bucket.
+            placed = frame.withColumn("_bucket", F.pmod(F.hash("order_id"), F.lit(self.order_buckets)))
+            writer = placed.hint("rebalance", "_bucket").drop("_bucket").write.bucketBy(self.order_buckets, "order_id")
         writer.saveAsTable(f"{self.namespace}.{name}", mode="overwrite")
         return self.read(name).count()

@@ -5,6 +5,7 @@ true size to plan joins with. A job removes its own once it has published, and a
 application ends.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -34,7 +35,9 @@ def checkpoint_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="latemile-"))
+    own = tempfile.TemporaryDirectory(prefix="latemile-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

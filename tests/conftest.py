@@ -23,7 +23,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.stream.error.file={folder / 'derby.log'}",
+            # Tests write thousands of tiny tables. These spare each its checksum files and a long plan description.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
