@@ -3,26 +3,24 @@
 1. Documents with the same n-gram set become one node, so a group of copies costs as much as a single text.
 2. Nodes are shuffled on their band hashes. Those that buckets tie together form a neighbourhood, which holds every
    candidate pair of its members. A bucket adds one edge per member, never one per pair.
-3. A neighbourhood too large for one task is thinned by two exact arguments (see `_thin`).
-4. Pairs are verified on full n-gram sets, in tiles of bounded size. A tile returns one row per node.
-5. Classes are the connected components of the verified links.
+3. The pairs of each neighbourhood are verified on their full n-gram sets (see `link_verification`).
+4. Classes are the connected components of the verified links.
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latemile.llm.batches import Ragged, map_chunks
+from latemile.llm.batches import map_chunks
 from latemile.llm.documents import identified
-from latemile.llm.minhash import Banding, ngram_sets, overlaps
-from latemile.operators.components import component_leaders, connected_components, lowest_reachable
+from latemile.llm.link_verification import Verifier
+from latemile.llm.minhash import Banding, ngram_sets
+from latemile.operators.components import component_leaders, connected_components
 from latemile.operators.hot_groups import join_groups
-from latemile.sources.scratch import ScratchTable, as_lookup, materialize
+from latemile.sources.scratch import as_lookup, keeps_only_its_result, materialize
 
 
 @dataclass(frozen=True)
@@ -44,12 +42,8 @@ class JoinSettings:
     def banding(self) -> Banding:
         return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
 
-    def reached(self, shared: Column | np.ndarray, union: Column | np.ndarray) -> Column | np.ndarray:
-        """Whether shared / union reaches the threshold, in whole numbers so that a tie is exact."""
-        threshold = Fraction(self.threshold).limit_denominator(10**6)
-        return shared * threshold.denominator >= union * threshold.numerator
-
 
+@keeps_only_its_result
 def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row per document: doc_id, class_id, n_links and kept.
 
@@ -68,7 +62,8 @@ def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings())
             F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")
         )
     )
-    members = materialize(_verify(_candidates(documents, nodes, settings), settings))
+    verifier = Verifier(settings.threshold, settings.block_texts, settings.block_ngrams)
+    members = materialize(verifier.links(_candidates(documents, nodes, settings)))
     classes = connected_components(members.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
     links = members.groupBy("node").agg(F.sum("links").alias("links")).join(classes.drop("size"), "node")
     texts = nodes.drop("bands").join(links, "node", "left").where("copies > 1 OR links > 0")
@@ -108,83 +103,3 @@ def _candidates(documents: DataFrame, nodes: DataFrame, settings: JoinSettings)
     wanted = as_lookup(neighbours.join(nodes.select("node", "copies"), "node"))
     texts = documents.withColumnRenamed("doc_id", "node").join(wanted, "node")
     return materialize(map_chunks(texts, full_sets, "grams array<bigint>, size bigint"))
-
-
-def _verify(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Rows of node, links and anchor: a part of the node's links to other texts, and a node of the same class."""
-    crowded = _crowded(candidates, settings)
-    if not crowded.measured["rows"]:
-        return _verify_in_tiles(candidates.withColumn("blocks", F.lit(1)), settings)
-
-    members = _thin(candidates.join(crowded.for_join(), "leader"), settings)
-    shapes = members.groupBy("shape").agg(
-        F.min("node").alias("proxy"), F.sum("copies").alias("weight"), F.count("*").alias("texts")
-    )
-    members = materialize(join_groups(members, shapes, "shape", "texts"))
-    proxies = materialize(members.where("node = proxy").select("node", "shape.leader", "shape.size", "weight"))
-    blocked = proxies.join(_crowded(proxies, settings).for_join(), "leader", "left").fillna(1, "blocks")
-    thinned = candidates.select("node", "grams").join(as_lookup(blocked.withColumnRenamed("weight", "copies")), "node")
-    roomy = candidates.join(crowded.for_join(), "leader", "left_anti").withColumn("blocks", F.lit(1))
-    verified = materialize(_verify_in_tiles(roomy.unionByName(thinned), settings))
-
-    # A node has its proxy's links to other shapes, and is linked either to all of its own shape or to none.
-    outward = verified.groupBy(F.col("node").alias("proxy")).agg(F.sum("links").alias("outward"))
-    outward = members.where("node = proxy").select("proxy", "texts").join(outward, "proxy", "left")
-    shared, size = F.col("shape.shared"), F.col("shape.size")
-    inward = F.when(settings.reached(shared, 2 * size - shared), F.col("weight") - F.col("copies")).otherwise(0)
-    inherited = F.when(F.col("node") != F.col("proxy"), F.zeroifnull("outward")).otherwise(0)
-    implied = join_groups(members.drop("texts"), outward, "proxy", "texts").select(
-        "node", (inward + inherited).alias("links"), F.col("proxy").alias("anchor")
-    )
-    return verified.unionByName(implied.where("links > 0"))
-
-
-def _crowded(nodes: DataFrame, settings: JoinSettings) -> ScratchTable:
-    """The leader of each neighbourhood that needs several `blocks`."""
-    needed = F.greatest(F.count("*") / settings.block_texts, F.sum("size") / settings.block_ngrams)
-    blocks = F.least(F.ceil(needed), F.count("*")).cast("int")
-    return ScratchTable(nodes.groupBy("leader").agg(blocks.alias("blocks")).where("blocks > 1"))
-
-
-def _thin(crowd: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The nodes of a crowd that can have a link, with their copies and `shape`. No link is lost.
-
-    Two similar sets share one of the rarest n-grams of each (the prefix filter). Regrouping by those takes apart a
-    crowd that only a common passage holds together. And n-grams that no other node has add only to a node's size, so
-    nodes of equal size and with the same remaining n-grams have the same partners. They have one shape, and one of
-    them can stand in for all, which shrinks a crowd of variants of a single text.
-    """
-    grams = crowd.select("node", "copies", "size", F.explode("grams").alias("gram"))
-    holders = grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "gram", "first")))
-    profiles = (
-        join_groups(grams, holders.where("holders > 1"), "gram", "holders")
-        .groupBy("node", "copies", "size")
-        .agg(F.count("*").alias("shared"), F.bit_xor("gram").alias("checksum"), rarest_first.alias("grams"))
-        .where(settings.reached(F.col("shared"), F.col("size")))
-    )
-    prefix = F.filter("grams", lambda _, skipped: settings.reached(F.col("shared") - skipped, F.col("size")))
-    profiles = materialize(profiles.withColumn("peers", F.array_distinct(prefix["first"])).drop("grams"))
-    leaders = component_leaders(profiles.select(F.col("node").alias("a"), F.explode("peers").alias("b")))
-    shape = F.struct("leader", "size", "shared", "checksum")
-    return materialize(profiles.join(leaders, "node").select("node", "copies", shape.alias("shape")))
-
-
-def _verify_in_tiles(nodes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Deal each neighbourhood into its blocks. Every two blocks meet in one tile, and so does every pair of nodes."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        sets = Ragged.from_arrow(tile["grams"].combine_chunks())
-        shared = overlaps(sets)
-        linked = settings.reached(shared, np.add.outer(sets.lengths, sets.lengths) - shared)
-        linked &= np.equal.outer(tile["other"].to_numpy(), tile["block"].to_numpy())
-        links = linked @ tile["copies"].to_numpy()
-        anchors = tile["node"].take(lowest_reachable(np.stack(np.nonzero(np.triu(linked))), len(tile)))
-        return pa.table({"node": tile["node"], "links": links, "anchor": anchors}).filter(links > 0)
-
-    dealt = nodes.withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    visits = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    node_type = nodes.schema["node"].dataType.simpleString()
-    schema = f"node {node_type}, links bigint, anchor {node_type}"
-    return tiles.groupBy("leader", "low", "high").applyInArrow(verify, schema)

@@ -6,10 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from latemile.llm import jaccard_join as joining
 from latemile.llm import queries
 from latemile.llm.batches import Ragged
 from latemile.llm.jaccard_join import JoinSettings, jaccard_join
+from latemile.llm.link_verification import Verifier
 from latemile.llm.minhash import Banding, overlaps
 from tests.llm.support import documents, odd_documents, prose, stored_rows
 from tests.support import rows_of
@@ -38,8 +38,9 @@ def tangled_texts():
     """Copies, variants near the threshold, a chain, and texts that only a long passage has in common."""
     draw, base, passage, chain = random.Random(1), prose(1, 120), prose(2, 60), prose(3, 400).split()
     texts = [base] * 30 + [edited(base, draw.sample(range(120), draw.randint(1, 3)), tag) for tag in range(90)]
-    texts += [edited(base, [30, 90], f"same place {tag}".replace(" ", "")) for tag in range(10)]
-    texts += [edited(prose(4, 50), [20], tag) for tag in range(12)] + [f"{passage} {prose(tag, 12)}" for tag in range(60)]
+    texts += [edited(base, [30, 90], f"alike{tag}") for tag in range(10)]
+    texts += [edited(prose(4, 50), [20], tag) for tag in range(12)]
+    texts += [f"{passage} {prose(tag, 12)}" for tag in range(60)]
     texts += [passage, *(" ".join(chain[start : start + 100]) for start in range(0, 300, 6))]
     texts += texts[40:60] + [prose(tag, 30) for tag in range(100, 120)]
     return dict(zip(draw.sample(range(10_000), len(texts)), texts))
@@ -85,9 +86,9 @@ def test_tangled_texts_thinned_and_in_many_tiles(spark, no_broadcasts):
 
 
 def test_a_crowd_of_variants_and_a_common_passage_leave_almost_nothing_to_compare(spark, monkeypatch):
-    compared, verify = [], joining._verify_in_tiles
-    monkeypatch.setattr(joining, "_verify_in_tiles", lambda rows, how: compared.append(rows.count()) or verify(rows, how))
-    variants = [f"{prose(1, 100)} page{number}" for number in range(1500)]
+    compared, verify = [], Verifier._in_tiles
+    monkeypatch.setattr(Verifier, "_in_tiles", lambda self, rows: compared.append(rows.count()) or verify(self, rows))
+    variants = [edited(edited(prose(1, 200), [number % 50], "a"), [100 + number // 50], "b") for number in range(1500)]
     quoting = [f"{prose(2, 70)} {prose(number + 10, 15)}" for number in range(1500)]
     joined = jaccard_join(documents(spark, enumerate(variants + quoting)))
     assert rows_of(joined.groupBy("n_links", "kept").count()) == [(0, True, 1500), (1499, False, 1499), (1499, True, 1)]
@@ -97,7 +98,8 @@ def test_a_crowd_of_variants_and_a_common_passage_leave_almost_nothing_to_compar
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     words = prose(1, 14).split()
     texts = [" ".join(words), " ".join(words[:12]), " ".join(words[:10])]
-    assert rows_of(jaccard_join(documents(spark, enumerate(texts)))) == [(0, 0, 1, True), (1, 0, 1, False), (2, 2, 0, True)]
+    joined = jaccard_join(documents(spark, enumerate(texts)))
+    assert rows_of(joined) == [(0, 0, 1, True), (1, 0, 1, False), (2, 2, 0, True)]
 
 
 def test_odd_rows(spark):
