@@ -41,13 +41,13 @@ def identified(documents: DataFrame) -> DataFrame:
     """One row per doc_id, for the operators whose results refer from one document to another.
 
     Rows without an id cannot be referred to and are left out. Of rows that share an id, the one with the
-    lowest text counts. Only those rows' texts are shuffled.
+    lowest text counts, and the other columns break a tie. Only those rows' texts are shuffled.
     """
     named = documents.where(F.col("doc_id").isNotNull())
     repeated = ScratchTable(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if not repeated.measured["rows"]:
         return named
-    first = F.min_by(F.struct("*"), text_or_empty()).alias("row")
+    first = F.min_by(F.struct("*"), F.struct(text_or_empty(), F.struct("*").cast("string"))).alias("row")
     chosen = named.join(repeated.for_join(), "doc_id").groupBy("doc_id").agg(first).select("row.*")
     return _other_than(named, repeated.for_join()).unionByName(chosen)
 

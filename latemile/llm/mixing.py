@@ -60,9 +60,10 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
     Every epoch puts a leaf's documents in a new order, drawn from the seed, the epoch and doc_id. The leaf takes the
     shortest prefix of its epochs that meets its budget, so it overshoots by less than one document.
 
-    A null name is a node of its own. A null or negative size counts as 0, and a leaf without tokens gives nothing.
-    Rows of a leaf that tie on doc_id, null included, are taken or left together. A column named epoch is replaced
-    and all others are kept. No rows give no rows.
+    A null name is a node of its own. A null or negative size counts as 0, so null and empty texts come along at no
+    cost, unless their leaf has no tokens at all and gives nothing. A long text is taken whole or not at all. Repeated
+    rows, and any rows of a leaf that tie on doc_id, null included, are taken or left together. A column named epoch is
+    replaced and all others are kept. No rows give no rows.
     """
     path = F.array(*(F.col(name).cast("string") for name in mixture.columns)).alias("path")
     with ScratchTable(documents.select(path, "doc_id", F.greatest(tokens, F.lit(0)).alias("tokens"))) as sizes:

@@ -23,7 +23,8 @@ def fit_toxicity_model(
 ) -> TextCnn:
     """Train on whole texts of those in `labels` (see `binary_labels`), within `max_documents` and `max_bytes`.
 
-    These two bound what is collected, and with it the size of the model. Without labelled documents every score is 0.5.
+    These two bound what is collected, and with it the size of the model. A text too large for its share of the bytes
+    is not trained on, though it is scored like any other. Without labelled documents every score is 0.5.
     """
     sample = labelled_sample(documents, labels, max_documents, settings.seed, max_bytes).toArrow().sort_by("doc_id")
     return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
