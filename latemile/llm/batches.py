@@ -39,6 +39,8 @@ def map_chunks(
                 for field in added_fields:
                     result = result.append_column(field, pa.array(computed[field.name], field.type))
                 yield result
+        # The worker lives on, idle, while later stages need the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(apply, StructType([*frame.drop(content).schema, *added]))
 

@@ -1,11 +1,11 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -13,15 +13,15 @@ from tokenizers import Tokenizer
 from latemile.llm.batches import Ragged, map_chunks, split_words
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_LENGTH = 32
+MAX_REMEMBERED_BYTES = 24 * 2**20
 _WORDS_PER_CALL = 256
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 class TextEncoder:
     """A tokenizer of the `tokenizers` library, applied to a chunk of texts.
 
-    With `by_word`, each distinct word is encoded once and the first MAX_REMEMBERED_WORDS are remembered. That is
+    With `by_word`, each distinct word is encoded once, and remembered while MAX_REMEMBERED_BYTES allow. That is
     several times faster, and gives the same ids if the tokenizer splits at blanks and drops them.
     """
 
@@ -29,32 +29,33 @@ class TextEncoder:
         self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.StringArray) -> Ragged:
         if self._by_word:
             vocabulary, places = split_words(texts)
-            return places.expand(self._encode_vocabulary(vocabulary.to_numpy(zero_copy_only=False)))
+            return places.expand(self._encode_vocabulary(vocabulary))
         encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-        return Ragged.from_arrow(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-
-    def _encode_vocabulary(self, words: np.ndarray) -> Ragged:
-        encoded = list(map(self._remembered.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words(words[places].tolist())):
-                encoded[place] = ids
-                if len(self._remembered) < MAX_REMEMBERED_WORDS and len(words[place]) <= _MAX_REMEMBERED_LENGTH:
-                    self._remembered[words[place]] = ids
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        return Ragged.from_lengths(np.frombuffer(b"".join(encoded), ID_TYPE), lengths)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        return Ragged.from_arrow(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+
+    def _encode_vocabulary(self, vocabulary: pa.StringArray) -> Ragged:
+        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        rows, known = np.full(len(vocabulary), -1), np.flatnonzero(places >= 0)
+        rows[places[known]] = np.arange(len(known))
+        new_words = vocabulary.filter(rows < 0)
+        starts = range(0, len(new_words), _WORDS_PER_CALL)
+        new_ids = [self._encode_words(new_words.slice(start, _WORDS_PER_CALL)) for start in starts]
+        rows[rows < 0] = np.arange(len(known), len(vocabulary))
+        encoded = pa.concat_arrays([self._ids.take(known), *new_ids]).take(rows)
+        if self._words.nbytes + self._ids.nbytes < MAX_REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        return Ragged.from_arrow(encoded)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return Ragged(np.array(encoding.ids, ID_TYPE), offsets).to_arrow()
 
 
 def token_pieces(
