@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from latemile.shipping import ship_library
 
 CHUNK_BYTES = 2 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 
@@ -24,8 +25,13 @@ def map_chunks(
     """Replace the column `content` by the columns of `schema`, which `compute` returns for a chunk of rows.
 
     A chunk holds about CHUNK_BYTES of content, plus at most one larger value, which bounds a task's memory.
+    Unless the session has chosen a size for Arrow batches, this sets it to a few chunks: both the JVM and the worker
+    hold copies of a batch, and by default it is many times larger.
     """
-    ship_library(frame.sparkSession)
+    spark = frame.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
     added = StructType.fromDDL(schema)
     added_fields = to_arrow_schema(added)
 
