@@ -44,6 +44,10 @@ class Location:
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(content)
 
+    def rename_entry(self, name: str, new_name: str) -> None:
+        if not self._system.rename(self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")):
+            raise OSError(f"Could not rename {name} to {new_name} in {self._path}.")
+
     def _statuses(self) -> list:
         return list(self._system.listStatus(self._path)) if self.exists() else []
 
