@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from latemile.llm.batches import CHUNK_BYTES
+from latemile.llm.batches import CHUNK_BYTES, map_chunks
 from latemile.shipping import ship_library
+from latemile.sources.files import Location
 
 LINE_END = "\r\n"
 _BLANK_LINE = 2 * LINE_END
@@ -50,11 +51,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write the non-null values of `record` to a new folder, one file per task. Spark's text writer names the files."""
-    # The writer copies the bytes of a string as they are, and ends each with the separator.
-    unended = F.substring("record", 1, F.length("record") - len(_BLANK_LINE)).cast("string")
-    lines = records.where(F.col("record").isNotNull()).select(unended)
-    lines.write.text(folder, compression=compression, lineSep=_BLANK_LINE)
+    """Write the non-null values of `record` to a new folder, as one `.warc.gz` file per task, or `.warc` for "none".
+
+    Each record is compressed on its own, as the standard advises, so that a reader can seek to it and unpack it alone.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError('The compression must be "gzip" or "none".')
+    rows, ending, extension = records.select("record").dropna(), _BLANK_LINE, ".warc"
+    if compression == "gzip":
+        rows, ending, extension = map_chunks(rows, _gzip_members, "record binary", content="record"), "\0", ".warc.gz"
+    # The text writer copies the bytes of a string as they are, and ends each with the separator.
+    unended = F.substring("record", 1, F.length("record") - len(ending)).cast("string")
+    rows.select(unended).write.text(folder, compression="none", lineSep=ending)
+    written = Location(records.sparkSession, folder)
+    for name in written.names():
+        if name.endswith(".txt"):
+            written.rename_entry(name, name.removesuffix(".txt") + extension)
 
 
 def build_record(fields: Mapping[str, Column], block: Column) -> Column:
@@ -114,6 +126,15 @@ def _readable(head: Column) -> Column:
     return F.coalesce(F.try_validate_utf8(head.cast("string")), F.decode(head, "ISO-8859-1"))
 
 
+def _gzip_members(chunk: pa.RecordBatch) -> dict:
+    """Each record compressed, ending in a zero byte.
+
+    A member ends in the top byte of its unpacked size, which is zero below 16 MiB. An empty member follows any other.
+    """
+    members = (gzip.compress(record, compresslevel=6, mtime=0) for record in chunk["record"].to_pylist())
+    return {"record": [member + gzip.compress(b"", mtime=0) if member[-1] else member for member in members]}
+
+
 def _split_records(content: bytes) -> Iterator[tuple[int, bytes | None, str | None]]:
     stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
     offset, in_step = 0, True
