@@ -1,29 +1,25 @@
 """Quality rules that compare a text's character classes and common words with those of real languages.
 
-Everything here is built-in Spark functions, and judging documents shuffles nothing.
+A text is held against the language that it declares, and against all major ones in case that is wrong. Everything
+here is built-in Spark functions, and texts of the major languages are never shuffled.
 """
 
 import json
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from latemile.llm.documents import computed_once, text_or_empty, words
 from latemile.llm.text_statistics import CHARACTER_CLASSES, with_repeated_words, with_text_counts
-from latemile.sources.scratch import materialize
+from latemile.sources.scratch import as_lookup, materialize
 
-
-@dataclass(frozen=True)
-class LanguageReference:
-    """A language's shares of the character classes, and of its common words followed by that of all other words."""
-
-    lang: str
-    class_shares: Sequence[float]
-    common_words: Sequence[str]
-    word_shares: Sequence[float]
+# A language's shares of the character classes, and of its common words followed by that of all other words.
+REFERENCE_SCHEMA = (
+    "lang string, class_shares array<double>, common_words array<string>, word_shares array<double>, major boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -46,17 +42,18 @@ class QualityRules:
 class ReferenceSettings:
     """A language needs `min_words` words for a reference, which lists its `common_words` most frequent ones.
 
-    References become constants in a query plan, so there are `max_languages` at most, for the largest languages.
+    The largest `major_languages` are marked as major and become constants of the query plan. The others are joined.
     """
 
     common_words: int = 20
     min_words: int = 1000
-    max_languages: int = 250
+    major_languages: int = 250
 
 
-def fit_references(documents: DataFrame, settings: ReferenceSettings = ReferenceSettings()) -> list[LanguageReference]:
+def fit_references(documents: DataFrame, settings: ReferenceSettings = ReferenceSettings()) -> DataFrame:
     """Describe each `lang` by the characters and words of all its documents, for example of a trusted corpus.
 
+    Returns one row of REFERENCE_SCHEMA per language, however many there are, which can be stored for later runs.
     Ties between words or languages go to the first in the alphabet. Documents without a language are not counted.
     """
     return _references(with_text_counts(documents.select("lang", "text")), _common_words(documents, settings), settings)
@@ -64,15 +61,16 @@ def fit_references(documents: DataFrame, settings: ReferenceSettings = Reference
 
 def apply_rules(
     documents: DataFrame,
-    references: Sequence[LanguageReference] | ReferenceSettings = ReferenceSettings(),
+    references: DataFrame | ReferenceSettings = ReferenceSettings(),
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """One row per row of `documents` (doc_id, text, lang), with its counts, distances and verdict.
 
     `base_failed` marks texts that are too short or too repetitive. The others are `kept` unless class_distance or
-    word_distance, each taken to the nearest reference, is beyond its limit. A wrong or missing `lang` therefore does
-    no harm, while a language that has no reference is judged by the base rules alone. Given settings in place of
-    references, these are fitted on `documents` as `fit_references` would, but from the counts that are taken anyway.
+    word_distance, each taken to the nearest of the declared and the major languages, is beyond its limit. A text in a
+    major language may therefore have a wrong or missing `lang`, while one that declares a language without a reference
+    is judged by the base rules alone. Given settings in place of references, these are fitted on `documents` as
+    `fit_references` would, but from the counts that are taken anyway.
 
     A null text is empty: its counts are 0, its distances null, and it fails. Texts of any length are read whole.
     Equally near languages tie to the first in the alphabet. Repeated rows and null ids pass through like any others,
@@ -80,54 +78,77 @@ def apply_rules(
     """
     if isinstance(references, ReferenceSettings):
         common = _common_words(documents, references)
-        counted = materialize(_counts(documents, {word for counts in common.values() for word in counts}))
+        counted = materialize(_counts(documents, common))
         return _verdicts(counted, _references(counted, common, references), rules)
-    vocabulary = {word for reference in references for word in reference.common_words}
-    return _verdicts(computed_once(_counts(documents, vocabulary)), references, rules)
+    return _verdicts(computed_once(_counts(documents, references)), references, rules)
 
 
-def _common_words(documents: DataFrame, settings: ReferenceSettings) -> dict[str, dict[str, int]]:
-    """For each language, the counts of its most frequent words, highest first."""
+def _common_words(documents: DataFrame, settings: ReferenceSettings) -> DataFrame:
+    """Each language's common_words, most frequent first, their word_counts and sum (size), and whether it is major."""
     spoken = documents.where(F.col("lang").isNotNull()).select("lang", F.explode(words(text_or_empty())).alias("word"))
     # Each task keeps only its own leading words before the shuffle, so no task receives a language's vocabulary.
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     ranked = spoken.groupBy("lang", "word").count().withColumn("rank", rank)
-    languages = ranked.where(F.col("rank") <= settings.common_words).groupBy("lang").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("leading"), F.sum("count").alias("size")
+    leading = F.sort_array(F.collect_list(F.struct("rank", "word", "count")))
+    languages = materialize(
+        ranked.where(F.col("rank") <= settings.common_words)
+        .groupBy("lang")
+        .agg(leading["word"].alias("common_words"), leading["count"].alias("word_counts"), F.sum("count").alias("size"))
+    )
+    largest = languages.orderBy(F.desc("size"), "lang").limit(settings.major_languages).collect()
+    return languages.withColumn("major", F.col("lang").isin([row.lang for row in largest]))
+
+
+def _references(counted: DataFrame, common: DataFrame, settings: ReferenceSettings) -> DataFrame:
+    classes = F.array(*(F.sum(F.col("classes")[place]) for place in range(len(CHARACTER_CLASSES))))
+    sums = (F.sum(name).alias(name) for name in ("n_words", "n_chars"))
+    totals = counted.groupBy("lang").agg(classes.alias("classes"), *sums).where(F.col("n_words") >= settings.min_words)
+    word_counts = F.array_append("word_counts", F.col("n_words") - F.col("size"))
+    references = common.join(totals, "lang").select(
+        "lang",
+        _shares(F.col("classes"), F.col("n_chars")).alias("class_shares"),
+        "common_words",
+        _shares(word_counts, F.col("n_words")).alias("word_shares"),
+        "major",
     )
-    largest = languages.orderBy(F.desc("size"), "lang").limit(settings.max_languages).collect()
-    return {row.lang: {word: count for _, word, count in row.leading} for row in largest}
-
-
-def _references(
-    counted: DataFrame, common: Mapping[str, Mapping[str, int]], settings: ReferenceSettings
-) -> list[LanguageReference]:
-    class_sums = F.array(*(F.sum(F.col("classes")[place]) for place in range(len(CHARACTER_CLASSES))))
-    totals = counted.where(F.col("lang").isin(list(common))).groupBy("lang").agg(F.sum("n_words"), class_sums)
-    references = []
-    for lang, n_words, classes in sorted(totals.collect()):
-        if n_words >= settings.min_words:
-            found = common[lang].values()
-            word_shares = _shares([*found, n_words - sum(found)])
-            references.append(LanguageReference(lang, _shares(classes), list(common[lang]), word_shares))
-    return references
-
-
-def _counts(documents: DataFrame, vocabulary: set[str]) -> DataFrame:
-    """Each row's text counts, and a `tally` of its words from the vocabulary: the lengths of their runs when sorted."""
+    return materialize(references)
+
+
+def _look_up(rows: DataFrame, languages: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """The rows with the entry of their `own` language unless that is major, and the entries of the major languages.
+
+    Only rows of the smaller languages enter the join, so the largest ones cannot skew it.
+    """
+    major = languages.where("major").collect()
+    minor = languages.where("NOT major").select("lang", F.struct("*").alias("own"))
+    if minor.isEmpty():
+        return rows.withColumn("own", F.lit(None).cast(minor.schema["own"].dataType)), major
+    is_minor = F.isnotnull("lang") & ~F.col("lang").isin([entry.lang for entry in major])
+    joined = rows.where(is_minor).join(as_lookup(minor), "lang", "left")
+    return rows.where(~is_minor).unionByName(joined, allowMissingColumns=True), major
+
+
+def _counts(documents: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each row's text counts, and a `tally` of its common words: the lengths of their runs when sorted."""
+    rows, major = _look_up(documents.select("doc_id", "lang", "text"), languages)
+    vocabulary = sorted({word for entry in major for word in entry.common_words})
+
+    def is_common(word: Column) -> Column:
+        return word.isin(vocabulary) | F.array_contains("own.common_words", word)
+
     hits, ends = F.col("hits"), F.col("ends")
     run_ends = F.array_compact(F.transform(hits, lambda word, at: F.when(~word.eqNullSafe(F.get(hits, at + 1)), at)))
     runs = F.transform(ends, lambda end, run: F.struct(hits[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1))))
     return (
-        with_repeated_words(with_text_counts(documents.select("doc_id", "lang", "text")))
-        .withColumn("hits", F.sort_array(F.filter("words", lambda word: word.isin(sorted(vocabulary)))))
+        with_repeated_words(with_text_counts(rows))
+        .withColumn("hits", F.sort_array(F.filter("words", is_common)))
         .withColumn("ends", run_ends)
         .withColumn("tally", F.map_from_entries(runs))
-        .drop("words", "hits", "ends")
+        .drop("own", "words", "hits", "ends")
     )
 
 
-def _verdicts(counted: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
+def _verdicts(counted: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
     def word_histogram(reference: Column) -> Column:
         found = F.transform(reference["common_words"], lambda word: F.zeroifnull(F.try_element_at("tally", word)))
         return F.array_append(found.cast("array<long>"), F.col("n_words") - _total(found).cast("long"))
@@ -139,16 +160,18 @@ def _verdicts(counted: DataFrame, references: Sequence[LanguageReference], rules
     def by_classes(reference: Column) -> Column:
         return _jensen_shannon(F.col("classes"), F.col("n_chars"), reference["class_shares"])
 
-    constants = _as_constants(references)
+    rows, major = _look_up(counted, references)
+    constants = F.from_json(F.lit(json.dumps([entry.asDict() for entry in major])), ArrayType(references.schema))
+    candidates = F.array_compact(F.array_append(constants, F.col("own")))
     measured = computed_once(
-        counted,
-        class_distance=F.array_min(F.transform(constants, by_classes)),
-        nearest=F.array_min(F.transform(constants, by_words)),
+        rows,
+        class_distance=F.array_min(F.transform(candidates, by_classes)),
+        nearest=F.array_min(F.transform(candidates, by_words)),
+        word_bins=F.array_max(F.transform(candidates["word_shares"], F.size)),
+        comparable=F.isnull("lang") | F.array_contains(candidates["lang"], F.col("lang")),
     )
-    word_bins = max((len(reference.word_shares) for reference in references), default=1)
-    odd_classes = _too_far("class_distance", "n_chars", len(CHARACTER_CLASSES), rules.max_class_distance, rules)
-    odd_words = _too_far("nearest.distance", "n_words", word_bins, rules.max_word_distance, rules)
-    comparable = F.isnull("lang") | F.col("lang").isin([reference.lang for reference in references])
+    odd_classes = _too_far("class_distance", "n_chars", F.size("classes"), rules.max_class_distance, rules)
+    odd_words = _too_far("nearest.distance", "n_words", F.col("word_bins"), rules.max_word_distance, rules)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_pct * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     return measured.select(
@@ -159,7 +182,7 @@ def _verdicts(counted: DataFrame, references: Sequence[LanguageReference], rules
         "n_dup_lines",
         "n_repeat_words",
         base_failed.alias("base_failed"),
-        (~base_failed & ~(comparable & (odd_classes | odd_words))).alias("kept"),
+        (~base_failed & ~(F.col("comparable") & (odd_classes | odd_words))).alias("kept"),
         "class_distance",
         F.col("nearest.distance").alias("word_distance"),
         F.when(F.col("nearest.distance").isNotNull(), F.col("nearest.lang")).alias("nearest_lang"),
@@ -174,24 +197,19 @@ def _jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
         return F.when((seen > 0) & (expected > 0), both).otherwise(0.0)
 
     # The divergence is 1 for histograms with no bin in common, less a term for each bin that they share.
-    shared = _total(F.zip_with(F.transform(counts, lambda count: count / total), shares, overlap))
+    shared = _total(F.zip_with(_shares(counts, total), shares, overlap))
     return F.when(total > 0, F.sqrt(F.abs(1 - shared / (2 * math.log(2)))))
 
 
-def _too_far(distance: str, sample: str, bins: int, limit: float, rules: QualityRules) -> Column:
-    by_chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), sample)
+def _too_far(distance: str, sample: str, bins: Column, limit: float, rules: QualityRules) -> Column:
+    by_chance = F.try_divide((bins - 1) / (8 * math.log(2)), sample)
     beyond = F.col(distance) > F.sqrt(limit**2 + rules.chance_allowance * by_chance)
     return (F.col(sample) >= rules.min_sample) & F.coalesce(beyond, F.lit(False))
 
 
-def _as_constants(references: Sequence[LanguageReference]) -> Column:
-    fields = "lang string, class_shares array<double>, common_words array<string>, word_shares array<double>"
-    return F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), f"array<struct<{fields}>>")
-
-
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _shares(counts: Sequence[int]) -> list[float]:
-    return [count / sum(counts) for count in counts]
+def _shares(counts: Column, total: Column) -> Column:
+    return F.transform(counts, lambda count: count / total)

@@ -2,18 +2,25 @@
 
 import math
 import random
+from collections import namedtuple
 
 import pytest
 
 from latemile.llm import queries, sql
-from latemile.llm.quality_rules import LanguageReference, QualityRules, ReferenceSettings, apply_rules, fit_references
+from latemile.llm.quality_rules import REFERENCE_SCHEMA, QualityRules, ReferenceSettings, apply_rules, fit_references
+from latemile.operators.combine import literal_frame
 from tests.llm.support import documents, documents_sql, odd_documents, prose, stored_rows, uses_python
 from tests.support import assert_same_rows, by_key, executed_plan, rows_of
 
+LanguageReference = namedtuple("LanguageReference", "lang class_shares common_words word_shares major", defaults=[True])
 ENGLISH = LanguageReference("en", [0.78, 0.17, 0.02, 0.0, 0.03, 0.0], ["the", "of"], [0.2, 0.1, 0.7])
 GERMAN = LanguageReference("de", [0.8, 0.13, 0.05, 0.0, 0.02, 0.0], ["der", "die"], [0.2, 0.1, 0.7])
 
 
+def references(spark, *languages):
+    return literal_frame(spark, languages, REFERENCE_SCHEMA)
+
+
 def distance(counts, shares):
     seen = [count / sum(counts) for count in counts]
     pairs = [*zip(seen, shares), *zip(shares, seen)]
@@ -43,18 +50,19 @@ def test_counts_of_awkward_texts(spark):
     parts = ["a", "b", "a b", "📦", "#&", "\n", "\n", " ", " ", " ", "\r\n", "\xa0", "\x0b", " "]
     frame = documents(spark, [(row, "".join(draw.choices(parts, k=row))) for row in range(300)])
     expected = documents_sql(frame, sql.BASE_QUALITY_COUNTS)
-    assert_same_rows(apply_rules(frame, []).select(expected.column_names), expected)
+    assert_same_rows(apply_rules(frame, references(spark)).select(expected.column_names), expected)
 
 
 def test_references_count_every_document_of_a_language(spark):
     rows = [(1, "b b a A1.", "x"), (2, "a c #", "x"), (3, "few", "y"), (4, "no language here", None), (5, None, "x")]
-    assert fit_references(documents(spark, rows), ReferenceSettings(common_words=2, min_words=2)) == [
+    assert fit_references(documents(spark, rows), ReferenceSettings(common_words=2, min_words=2)).collect() == [
         LanguageReference("x", [count / 14 for count in (5, 5, 1, 1, 1, 1)], ["a", "b"], [2 / 7, 2 / 7, 3 / 7])
     ]
 
 
 def test_distances_go_to_the_nearest_language(spark):
-    (row,) = apply_rules(documents(spark, [(1, "der die der Hund, 42 %", "en")]), [ENGLISH, GERMAN]).collect()
+    frame = documents(spark, [(1, "der die der Hund, 42 %", "en")])
+    (row,) = apply_rules(frame, references(spark, ENGLISH, GERMAN)).collect()
     classes = [12, 5, 1, 2, 1, 1]
     assert row.class_distance == pytest.approx(min(distance(classes, each.class_shares) for each in (ENGLISH, GERMAN)))
     assert (row.word_distance, row.nearest_lang) == (pytest.approx(distance([2, 1, 3], GERMAN.word_shares)), "de")
@@ -72,12 +80,24 @@ def test_verdicts_and_guards(spark):
         "too short to tell": (prose(1, 20), "en", True),
     }
     frame = documents(spark, [(number, text, lang) for number, (text, lang, _) in enumerate(rows.values())])
-    verdicts = by_key(apply_rules(frame, [ENGLISH, GERMAN], QualityRules(min_words=10)), "doc_id")
+    verdicts = by_key(apply_rules(frame, references(spark, ENGLISH, GERMAN), QualityRules(min_words=10)), "doc_id")
     assert {name: verdicts[number]["kept"] for number, name in enumerate(rows)} == {
         name: row[-1] for name, row in rows.items()
     }
 
 
+def test_each_of_hundreds_of_languages_is_judged_by_its_own_reference(spark, no_broadcasts):
+    langs = [f"l{number}" for number in range(300)]
+    good = [(sentences([f"the{lang}", f"the{lang}", f"of{lang}"]), lang) for lang in langs]
+    trusted = documents(spark, [(number, *row) for number, row in enumerate(good)])
+    fitted = fit_references(trusted, ReferenceSettings(common_words=2, min_words=100))
+    assert rows_of(fitted.groupBy("major").count()) == [(False, 50), (True, 250)]
+    junk = documents(spark, [(-1 - number, prose(2, 400), lang) for number, lang in enumerate(langs)])
+    verdicts = by_key(apply_rules(trusted.union(junk), fitted), "doc_id")
+    assert len(verdicts) == 600 and all(row["kept"] == (doc_id >= 0) for doc_id, row in verdicts.items())
+    assert [verdicts[number]["nearest_lang"] for number in range(300)] == langs
+
+
 def test_odd_rows(spark):
     frame = odd_documents(spark)
     result = apply_rules(frame)
@@ -93,5 +113,5 @@ def test_odd_rows(spark):
 
 
 def test_a_long_text_of_one_word(spark):
-    (row,) = apply_rules(documents(spark, [(1, "the " * 300_000)]), [ENGLISH]).collect()
+    (row,) = apply_rules(documents(spark, [(1, "the " * 300_000)]), references(spark, ENGLISH)).collect()
     assert (row.n_repeat_words, row.base_failed, row.kept) == (300_000, True, False)
