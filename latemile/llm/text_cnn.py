@@ -165,14 +165,15 @@ def _initial_model(
 ) -> TextCnn:
     """Max pooling passes the loss to one window in a long text, which at a random start is hardly ever the right one.
 
-    So the first dimension of the embeddings starts as the buckets' evidence, and all filters start out reading it.
+    So each bucket starts with its evidence in one dimension, and each filter starts out reading one dimension. Other
+    words then raise other filters: several doubtful words add up, and a single one does not condemn a long text.
     """
     reach = _reach(settings)
     width, _, filters = reach.shape
     embeddings = random.normal(0, 0.01, (len(buckets), settings.dimensions))
-    embeddings[:, 0] = evidence
-    kernel = random.normal(0, 0.3, (width, settings.dimensions, filters))
-    kernel[:, 0] = np.abs(kernel[:, 0])
+    embeddings[np.arange(len(buckets)), buckets % settings.dimensions] = evidence
+    kernel = random.normal(0, 0.1, (width, settings.dimensions, filters))
+    kernel[:, np.arange(filters) % settings.dimensions, np.arange(filters)] = 1 / np.sqrt(reach.sum(axis=0))
     layers = np.pad(embeddings, ((0, 1), (0, 0))), kernel * reach, np.zeros(filters), np.full(filters, 0.2), [-1]
     return TextCnn(settings, buckets, *(np.array(layer, np.float32) for layer in layers))
 
