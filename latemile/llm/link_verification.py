@@ -2,7 +2,8 @@
 
 A neighbourhood that fits a block is verified by one task. In a larger one, a crowd, three exact arguments settle most
 pairs without looking at them: rare n-grams, equal shapes and nearness to a common centre. The remaining pairs are
-verified in tiles of two blocks. No link is lost, and no row is made per pair.
+verified in tiles of two blocks, and a node goes only to the tiles where it can have a partner. So a long chain of edits
+costs what its neighbouring links cost. No link is lost, and no row is made per pair.
 """
 
 from dataclasses import dataclass
@@ -36,17 +37,18 @@ class Verifier:
         needs = nodes.groupBy("leader").agg(self._blocks(F.lit(True)).alias("blocks"))
         crowded = ScratchTable(needs.where("blocks > 1").select("leader"))
         roomy = nodes.join(crowded.for_join(), "leader", "left_anti")
-        roomy = roomy.withColumns({"block": F.lit(0), "partner_blocks": F.lit(1)})
+        roomy = roomy.withColumns({"block": F.lit(0), "other": F.lit(0)})
         if not crowded.measured["rows"]:
             return self._in_tiles(roomy)
 
         members = self._by_shape(nodes.join(crowded.for_join(), "leader"))
         proxies = members.where("node = proxy").selectExpr(
-            "node", "shape.leader", "shape.size", "weight AS copies", "texts", "neighbours"
+            "node", "shape.leader", "shape.size", "weight AS copies", "texts", "neighbours", "peers"
         )
         sets = nodes.select("node", "grams")
-        placed = self._in_blocks(proxies, self._near_the_centre(sets.join(as_lookup(proxies), "node")))
-        unsettled = sets.join(as_lookup(placed.where("partner_blocks > 0")), "node").select(roomy.columns)
+        central = self._near_the_centre(sets.join(as_lookup(proxies.drop("peers")), "node"))
+        placed = materialize(self._in_blocks(proxies, central))
+        unsettled = sets.join(as_lookup(self._visits(placed)), "node").select(roomy.columns)
         in_clique = placed.where("central").selectExpr("node", "clique_copies - copies AS links", "anchor")
         verified = materialize(self._in_tiles(roomy.union(unsettled)).union(in_clique))
         return verified.union(self._through_proxies(members, verified)).where("links > 0")
@@ -57,6 +59,8 @@ class Verifier:
         Two similar sets share one of the rarest n-grams of each (the prefix filter). Regrouping by those takes apart a
         crowd that only a common passage holds together. And n-grams that no other node has add only to a node's size,
         so nodes of equal size and with the same remaining n-grams have the same partners. One stands in for them all.
+
+        A node's `peers` are the first holders of those rarest n-grams, so two linked nodes have a peer in common.
         """
         grams = crowd.select("node", "copies", "size", F.explode("grams").alias("gram"))
         holders = grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("node").alias("first"))
@@ -71,7 +75,7 @@ class Verifier:
         profiles = materialize(profiles.withColumn("peers", F.array_distinct(prefix["first"])).drop("grams"))
         regrouped = connected_components(profiles.select(F.col("node").alias("a"), F.explode("peers").alias("b")))
         members = profiles.join(regrouped.toDF("node", "leader", "neighbours"), "node").select(
-            "node", "copies", "neighbours", F.struct("leader", "size", "shared", "checksum").alias("shape")
+            "node", "copies", "neighbours", "peers", F.struct("leader", "size", "shared", "checksum").alias("shape")
         )
         shapes = members.groupBy("shape").agg(
             F.min("node").alias("proxy"), F.sum("copies").alias("weight"), F.count("*").alias("texts")
@@ -94,7 +98,7 @@ class Verifier:
         return compared.where(self._reached(2 * shared - union, union)).select("node")
 
     def _in_blocks(self, proxies: DataFrame, near_the_centre: DataFrame) -> DataFrame:
-        """Give each node a `block` and the `partner_blocks` to meet. Central nodes meet only the outer ones."""
+        """Give each node a `block` of its neighbourhood. The `central` nodes have blocks of their own."""
         marks = as_lookup(near_the_centre.withColumn("central", F.lit(True)))
         marked, central = proxies.join(marks, "node", "left").fillna(False, "central"), F.col("central")
         layouts = marked.groupBy("leader").agg(
@@ -105,14 +109,19 @@ class Verifier:
             F.count("*").alias("rows"),
         )
         outer, draw = F.col("outer"), F.hash("node")
-        blocks = {
-            "block": F.when(central, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer)),
-            "partner_blocks": F.when(central, outer).otherwise(outer + F.col("inner")),
-        }
-        return join_groups(marked, layouts, "leader", "rows").withColumns(blocks)
+        block = F.when(central, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
+        return join_groups(marked, layouts, "leader", "rows").withColumn("block", block)
+
+    def _visits(self, placed: DataFrame) -> DataFrame:
+        """Each node once for every `other` block that shares a peer with it. Central nodes meet only the outer ones."""
+        by_peer = placed.withColumn("peer", F.explode("peers"))
+        guests = F.when(F.col("central"), F.lit([False])).otherwise(F.lit([False, True]))
+        hosts = by_peer.select("peer", F.col("block").alias("other"), F.explode(guests).alias("central")).distinct()
+        visits = by_peer.join(as_lookup(hosts), ["peer", "central"])
+        return visits.select("node", "leader", "size", "copies", "block", "other").distinct()
 
-    def _in_tiles(self, nodes: DataFrame) -> DataFrame:
-        """Two blocks meet in one tile, so every pair of nodes is verified once."""
+    def _in_tiles(self, visits: DataFrame) -> DataFrame:
+        """A node's `block` and the `other` one that it visits meet in one tile, so no pair is verified twice."""
 
         def verify(tile: pa.Table) -> pa.Table:
             sets = Ragged.from_arrow(tile["grams"].combine_chunks())
@@ -123,9 +132,8 @@ class Verifier:
             anchors = tile["node"].take(lowest_reachable(np.stack(np.nonzero(np.triu(linked))), len(tile)))
             return pa.table({"node": tile["node"], "links": links, "anchor": anchors}).filter(links > 0)
 
-        visits = nodes.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partner_blocks") - 1)))
         tiles = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        node_type = nodes.schema["node"].dataType.simpleString()
+        node_type = visits.schema["node"].dataType.simpleString()
         schema = f"node {node_type}, links bigint, anchor {node_type}"
         return tiles.groupBy("leader", "low", "high").applyInArrow(verify, schema)
 

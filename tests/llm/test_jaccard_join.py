@@ -95,6 +95,16 @@ def test_a_crowd_of_variants_and_a_common_passage_leave_almost_nothing_to_compar
     assert 0 < sum(compared) < 10
 
 
+def test_a_long_chain_of_edits_is_compared_only_with_its_neighbours(spark, monkeypatch):
+    compared, verify = [], Verifier._in_tiles
+    monkeypatch.setattr(Verifier, "_in_tiles", lambda self, rows: compared.append(rows.count()) or verify(self, rows))
+    words = prose(1, 10_100).split()
+    chain = [" ".join(words[start : start + 100]) for start in range(0, 10_000, 10)]
+    joined = jaccard_join(documents(spark, enumerate(chain)), JoinSettings(block_texts=10, recall=0.999999))
+    assert rows_of(joined.groupBy("class_id", "n_links").count()) == [(0, 1, 2), (0, 2, 998)]
+    assert sum(compared) <= 19 * len(chain), "of the 100 blocks, a text needs its own and those of the 18 it overlaps"
+
+
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     words = prose(1, 14).split()
     texts = [" ".join(words), " ".join(words[:12]), " ".join(words[:10])]
