@@ -93,8 +93,9 @@ def test_each_of_hundreds_of_languages_is_judged_by_its_own_reference(spark, no_
     fitted = fit_references(trusted, ReferenceSettings(common_words=2, min_words=100))
     assert rows_of(fitted.groupBy("major").count()) == [(False, 50), (True, 250)]
     junk = documents(spark, [(-1 - number, prose(2, 400), lang) for number, lang in enumerate(langs)])
-    verdicts = by_key(apply_rules(trusted.union(junk), fitted), "doc_id")
-    assert len(verdicts) == 600 and all(row["kept"] == (doc_id >= 0) for doc_id, row in verdicts.items())
+    odd = documents(spark, [(-301, None, max(langs)), (-302, None, None), (-303, "", "unknown")])
+    verdicts = by_key(apply_rules(trusted.union(junk).union(odd), fitted), "doc_id")
+    assert len(verdicts) == 603 and all(row["kept"] == (doc_id >= 0) for doc_id, row in verdicts.items())
     assert [verdicts[number]["nearest_lang"] for number in range(300)] == langs
 
 
