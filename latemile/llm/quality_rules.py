@@ -1,7 +1,7 @@
 """Quality rules that compare a text's character classes and common words with those of real languages.
 
-A text is held against the language that it declares, and against all major ones in case that is wrong. Everything
-here is built-in Spark functions, and texts of the major languages are never shuffled.
+A text is held against the language that it declares and, in case that is wrong, against the major ones whose common
+words it uses. Everything here is built-in Spark functions, and texts of the major languages are never shuffled.
 """
 
 import json
@@ -20,6 +20,8 @@ from latemile.sources.scratch import as_lookup, materialize
 REFERENCE_SCHEMA = (
     "lang string, class_shares array<double>, common_words array<string>, word_shares array<double>, major boolean"
 )
+# However rare a language's common words are, a text is expected to hold so many, lest one stray word be a large share.
+MIN_EXPECTED_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,11 @@ class QualityRules:
 
     A histogram of few items is far from its reference by chance alone. Below `min_sample` items it is not judged, and
     above that the limit is widened by `chance_allowance` times the divergence that sampling is expected to cause.
+    A text with none of a language's common words gets no such allowance on its word distance.
+
+    Sharing no word with a language can leave a text nearer to it than to its own. A language that the text does not
+    declare therefore counts only if the text holds `min_common_share` of the different common words expected at its
+    length. A word counts once however often it is repeated, and in part if it is rarer than in the language.
     """
 
     min_words: int = 50
@@ -36,6 +43,7 @@ class QualityRules:
     max_word_distance: float = 0.25
     min_sample: int = 50
     chance_allowance: float = 2.0
+    min_common_share: float = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -67,10 +75,13 @@ def apply_rules(
     """One row per row of `documents` (doc_id, text, lang), with its counts, distances and verdict.
 
     `base_failed` marks texts that are too short or too repetitive. The others are `kept` unless class_distance or
-    word_distance, each taken to the nearest of the declared and the major languages, is beyond its limit. A text in a
-    major language may therefore have a wrong or missing `lang`, while one that declares a language without a reference
-    is judged by the base rules alone. Given settings in place of references, these are fitted on `documents` as
-    `fit_references` would, but from the counts that are taken anyway.
+    word_distance is beyond its limit. Each is taken to the nearest of the declared language and those major ones of
+    whose common words the text holds enough, so a text in a major language may have a wrong `lang`. For a missing
+    `lang`, the major language of which it holds the largest share stands in, and a text with no common word of any is
+    rejected. One that declares a language without a reference is measured likewise, but judged by the base rules alone.
+
+    Given settings in place of references, these are fitted on `documents` as `fit_references` would, but from the
+    counts that are taken anyway.
 
     A null text is empty: its counts are 0, its distances null, and it fails. Texts of any length are read whole.
     Equally near languages tie to the first in the alphabet. Repeated rows and null ids pass through like any others,
@@ -153,9 +164,25 @@ def _verdicts(counted: DataFrame, references: DataFrame, rules: QualityRules) ->
         found = F.transform(reference["common_words"], lambda word: F.zeroifnull(F.try_element_at("tally", word)))
         return F.array_append(found.cast("array<long>"), F.col("n_words") - _total(found).cast("long"))
 
+    def share_held(reference: Column) -> Column:
+        def usual_count(at: Column) -> Column:
+            return F.col("n_words") * reference["word_shares"][at]
+
+        def held(word: Column, at: Column) -> Column:
+            return F.least(F.zeroifnull(F.try_divide(F.try_element_at("tally", word), usual_count(at))), F.lit(1.0))
+
+        common = reference["common_words"]
+        expected = _total(F.transform(common, lambda _, at: 1 - F.exp(-usual_count(at))))
+        return _total(F.transform(common, held)) / F.greatest(expected, F.lit(MIN_EXPECTED_WORDS))
+
+    def if_eligible(reference: Column, held: Column) -> Column:
+        is_eligible = (reference["lang"] == F.col("lang")) | (held >= F.col("needed"))
+        return F.when(is_eligible, reference.withField("held", held))
+
     def by_words(reference: Column) -> Column:
         distance = _jensen_shannon(word_histogram(reference), F.col("n_words"), reference["word_shares"])
-        return F.struct(distance.alias("distance"), reference["lang"].alias("lang"))
+        carried = (reference[name].alias(name) for name in ("lang", "held"))
+        return F.struct(distance.alias("distance"), *carried, F.size(reference["word_shares"]).alias("bins"))
 
     def by_classes(reference: Column) -> Column:
         return _jensen_shannon(F.col("classes"), F.col("n_chars"), reference["class_shares"])
@@ -163,15 +190,26 @@ def _verdicts(counted: DataFrame, references: DataFrame, rules: QualityRules) ->
     rows, major = _look_up(counted, references)
     constants = F.from_json(F.lit(json.dumps([entry.asDict() for entry in major])), ArrayType(references.schema))
     candidates = F.array_compact(F.array_append(constants, F.col("own")))
+    has_reference, enough = F.array_contains(candidates["lang"], F.col("lang")), F.lit(rules.min_common_share)
+    screened = computed_once(
+        rows.withColumn("held", F.transform(candidates, share_held)),
+        needed=F.when(has_reference, enough).otherwise(F.least(enough, F.array_max("held"))),
+        comparable=F.isnull("lang") | has_reference,
+    )
     measured = computed_once(
-        rows,
-        class_distance=F.array_min(F.transform(candidates, by_classes)),
-        nearest=F.array_min(F.transform(candidates, by_words)),
-        word_bins=F.array_max(F.transform(candidates["word_shares"], F.size)),
-        comparable=F.isnull("lang") | F.array_contains(candidates["lang"], F.col("lang")),
+        screened.withColumn("eligible", F.array_compact(F.zip_with(candidates, "held", if_eligible))),
+        class_distance=F.array_min(F.transform("eligible", by_classes)),
+        nearest=F.array_min(F.transform("eligible", by_words)),
+    )
+    class_limit = _widened(rules.max_class_distance, "n_chars", F.size("classes"), rules)
+    word_limit = (
+        F.when(F.col("nearest.held") > 0, _widened(rules.max_word_distance, "n_words", F.col("nearest.bins"), rules))
+        .when(F.isnotnull("lang"), rules.max_word_distance)
+        # With neither a declared language nor a common word, nothing ties a text to the reference, however near.
+        .otherwise(0.0)
     )
-    odd_classes = _too_far("class_distance", "n_chars", F.size("classes"), rules.max_class_distance, rules)
-    odd_words = _too_far("nearest.distance", "n_words", F.col("word_bins"), rules.max_word_distance, rules)
+    odd_classes = _too_far("class_distance", "n_chars", class_limit, rules)
+    odd_words = _too_far("nearest.distance", "n_words", word_limit, rules)
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_pct * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive
     return measured.select(
@@ -201,10 +239,13 @@ def _jensen_shannon(counts: Column, total: Column, shares: Column) -> Column:
     return F.when(total > 0, F.sqrt(F.abs(1 - shared / (2 * math.log(2)))))
 
 
-def _too_far(distance: str, sample: str, bins: Column, limit: float, rules: QualityRules) -> Column:
+def _widened(limit: float, sample: str, bins: Column, rules: QualityRules) -> Column:
     by_chance = F.try_divide((bins - 1) / (8 * math.log(2)), sample)
-    beyond = F.col(distance) > F.sqrt(limit**2 + rules.chance_allowance * by_chance)
-    return (F.col(sample) >= rules.min_sample) & F.coalesce(beyond, F.lit(False))
+    return F.sqrt(limit**2 + rules.chance_allowance * by_chance)
+
+
+def _too_far(distance: str, sample: str, limit: Column, rules: QualityRules) -> Column:
+    return (F.col(sample) >= rules.min_sample) & F.coalesce(F.col(distance) > limit, F.lit(False))
 
 
 def _total(values: Column) -> Column:

@@ -41,8 +41,7 @@ def test_the_query_counts_exactly_keeps_good_documents_and_drops_junk(spark, sam
     judged = [(row["quality"], verdicts[row["doc_id"]]) for row in stored_rows(sample_data, "labels")]
     assert all(verdict["kept"] or verdict["base_failed"] for quality, verdict in judged if quality)
     junk = [verdict for quality, verdict in judged if not quality and not verdict["base_failed"]]
-    missed = [verdict["n_words"] for verdict in junk if verdict["kept"]]
-    assert len(missed) < len(junk) / 5 and max(missed, default=0) < 160, "only short texts get the benefit of the doubt"
+    assert junk and [verdict["doc_id"] for verdict in junk if verdict["kept"]] == []
 
 
 def test_counts_of_awkward_texts(spark):
@@ -86,6 +85,38 @@ def test_verdicts_and_guards(spark):
     }
 
 
+def test_adding_a_small_language_changes_no_other_verdict(spark):
+    good, keywords = sentences(["the", "the", "of"]), prose(3, 60).replace(" ", " the ")
+    texts = {good: True, good.replace("a", "#" * 9): False, keywords: False, prose(1, 400): False}
+    rows = [(text, lang, kept) for text, kept in texts.items() for lang in ("en", None)]
+    rows += [(good, "de", True), (f"{prose(1, 400)} ka ka ka ka", "en", False)]
+    frame = documents(spark, [(number, text, lang) for number, (text, lang, _) in enumerate(rows)])
+    # Its common words are so rare that any text without them is near it.
+    small = LanguageReference("xx", [0.65, 0.15, 0.0, 0.0, 0.0, 0.2], ["ka", "ke", "ki", "ko"], [0.01] * 4 + [0.96])
+    for languages in ([ENGLISH, GERMAN], [ENGLISH, GERMAN, small]):
+        verdicts = by_key(apply_rules(frame, references(spark, *languages)), "doc_id")
+        assert [verdicts[number]["kept"] for number in range(len(rows))] == [kept for *_, kept in rows]
+
+
+def test_a_short_text_does_not_pass_by_sharing_no_word_with_a_language(spark):
+    sparse = [each._replace(word_shares=[0.1, 0.04, 0.86]) for each in (ENGLISH, GERMAN)]
+    good, keywords = f"{prose(1, 52)} the the of", prose(3, 28).replace(" ", " the ")
+    rows = [(text, lang) for lang in ("en", None) for text in (good, keywords, prose(1, 55))]
+    frame = documents(spark, [(number, *row) for number, row in enumerate(rows)])
+    verdicts = by_key(apply_rules(frame, references(spark, *sparse)), "doc_id")
+    assert not any(row["base_failed"] for row in verdicts.values())
+    assert [verdicts[number]["kept"] for number in range(6)] == [True, False, False] * 2
+    assert verdicts[1]["nearest_lang"] == verdicts[4]["nearest_lang"] == "en"
+
+
+def test_a_short_wrongly_labelled_text_needs_only_the_common_words_that_fit_its_length(spark):
+    english = ENGLISH._replace(common_words=["the", "of", "and", *prose(2, 17).split()])
+    english = english._replace(word_shares=[0.06, 0.03, 0.025, *[0.005] * 17, 0.8])
+    frame = documents(spark, [(1, f"the of {prose(1, 50)} the and the", "de")])
+    (row,) = apply_rules(frame, references(spark, english, GERMAN)).collect()
+    assert (row.kept, row.nearest_lang) == (True, "en")
+
+
 def test_each_of_hundreds_of_languages_is_judged_by_its_own_reference(spark, no_broadcasts):
     langs = [f"l{number}" for number in range(300)]
     good = [(sentences([f"the{lang}", f"the{lang}", f"of{lang}"]), lang) for lang in langs]
