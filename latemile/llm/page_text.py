@@ -36,8 +36,11 @@ def read_page(payload: bytes, content_type: str | None, transfer_encoding: str |
         return Page(fault="not_text")
     if "chunked" in (transfer_encoding or "").lower():
         payload = _unchunked(payload)
-    if (encoding or "identity").lower() != "identity" and (payload := _inflated(payload)) is None:
-        return Page(fault="unreadable_encoding")
+    if (encoding or "identity").lower() != "identity":
+        if (payload := _inflated(payload)) is None:
+            return Page(fault="unreadable_encoding")
+        if len(payload) > MAX_UNPACKED_BYTES:
+            return Page(fault="too_large")
     source = _decoded(payload, content_type or "")
     return html_page(source) if "html" in media_type else Page(source)
 
@@ -72,12 +75,12 @@ def _unchunked(payload: bytes) -> bytes:
 
 
 def _inflated(payload: bytes) -> bytes | None:
-    """Gzip or deflate, with or without a header. Null for anything else, and for a decompression bomb."""
+    """Gzip or deflate, with or without a header. Null for anything else. Stops one byte past MAX_UNPACKED_BYTES."""
     for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(window_bits)
         with suppress(zlib.error):
-            content = inflater.decompress(payload, MAX_UNPACKED_BYTES)
-            if inflater.eof:
+            content = inflater.decompress(payload, MAX_UNPACKED_BYTES + 1)
+            if inflater.eof or len(content) > MAX_UNPACKED_BYTES:
                 return content
     return None
 

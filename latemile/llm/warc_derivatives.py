@@ -27,10 +27,13 @@ def derive_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Returns the `carry` columns, warc_type, record_id, refers_to, target_uri, source_payload_digest, block_digest and
     the new `record`. Other columns are ignored, as are carried ones with these names.
 
-    Null records and those of other types give nothing. An empty payload gives an empty text, and one of any length is
-    converted whole. A payload that is not text or cannot be unpacked gets only metadata, which says why. Headers that
-    a response lacks are left out, except its id, which is then made from its bytes. Ids follow from the response's id,
-    so repeated rows give identical records. No rows give no rows.
+    Null records and those of other types give nothing. An empty payload gives an empty text, and an uncompressed one
+    of any length is converted whole. Headers that a response lacks are left out, except its id, which is then made
+    from its bytes. Ids follow from the response's id, so repeated rows give identical records. No rows give no rows.
+
+    Some payloads get only metadata, whose `fault` says why: `not_text`, `unreadable_encoding` for one that cannot be
+    unpacked, or `too_large` for a compressed one that unpacks to more than `page_text.MAX_UNPACKED_BYTES` (256 MiB).
+    That limit keeps a decompression bomb from exhausting a task's memory.
     """
     responses = _responses(records.select(F.struct(*carry).alias("row"), "record"))
     pages = map_chunks(responses, _read_pages, _PAGE_SCHEMA, content="payload")
