@@ -15,6 +15,7 @@ from latemile.functions.delivery import DELIVERED_AT, PURCHASED_AT
 from latemile.functions.timing import month_start
 from latemile.model.dataset import LABEL, TEST, TRAIN, distance_fill, usable_orders
 from latemile.model.forest import ForestSettings, TrainingData, fit_forest, with_late_probability
+from latemile.model.tree_arrays import late_probabilities
 from latemile.operators.classification import ranking_scores
 from latemile.operators.combine import literal_frame, union_all
 from latemile.operators.sampling import stratified_parts
@@ -28,6 +29,7 @@ FOLDS = 3
 BACKTEST_MONTHS = 3
 # Every running fit caches its own resampled copy of the training rows.
 CONCURRENT_FITS = 3
+CONCURRENT_ORDERS = 5_000_000
 
 
 def distance_ablation(data: TrainingData, settings: ForestSettings = ForestSettings()) -> DataFrame:
@@ -56,29 +58,43 @@ def depth_search(
     """The cross-validated ROC area of each depth on the training orders, and which one is `chosen`.
 
     Unlike MLlib's cross-validator this keeps the class mix in every fold, weighs classes per fit, and
-    skips folds that hold one class only. Ties go to the shallower forest.
+    skips folds that hold one class only. Ties go to the shallower forest. The depths whose forests fit in
+    memory share one fit per fold, that of the deepest.
     """
     spark = data.orders.sparkSession
     dealt = stratified_parts(
         data.train, LABEL, "order_id", dict.fromkeys(range(folds), 1 / folds), settings.seed, "fold"
     )
-
-    def fit(trial: tuple[int, int]) -> tuple[PipelineModel, DataFrame]:
-        depth, fold = trial
-        sizes = sum((Counter(dealt.sizes[other]) for other in range(folds) if other != fold), Counter())
-        held_out = F.col("fold") == fold
-        model = fit_forest(dealt.frame.where(~held_out), sizes, data.fill, replace(settings, max_depth=depth))
-        return model, dealt.frame.where(held_out)
-
-    grid = list(product(sorted(depths, reverse=True), range(folds)))
-    trials = literal_frame(
-        spark,
-        [(trial, depth, data.count(TRAIN)) for trial, (depth, _) in enumerate(grid)],
-        "trial int, max_depth int, train_orders bigint",
+    depths = sorted(set(depths))
+    sizes = [
+        sum((Counter(dealt.sizes[other]) for other in range(folds) if other != fold), Counter())
+        for fold in range(folds)
+    ]
+    most = max(size.total() for size in sizes)
+    nested = [depth for depth in depths if replace(settings, max_depth=depth).fits_in_memory(most)]
+
+    def predict(trial: tuple[list[int], int]) -> DataFrame:
+        together, fold = trial
+        held_out, deepest = F.col("fold") == fold, replace(settings, max_depth=together[-1])
+        model = fit_forest(dealt.frame.where(~held_out), sizes[fold], data.fill, deepest)
+        if len(together) > 1:
+            *preparation, forest = model.stages
+            rows = PipelineModel(preparation).transform(dealt.frame.where(held_out))
+            probabilities = late_probabilities(spark, forest, together)
+        else:
+            rows, probabilities = with_late_probability(model, dealt.frame.where(held_out)), F.array("late_probability")
+        by_depth = F.explode_outer(F.map_from_arrays(F.lit(together), probabilities))
+        return materialize(rows.select("fold", LABEL, by_depth.alias("max_depth", "late_probability")))
+
+    groups = [group for group in (nested, *([depth] for depth in depths[len(nested) :])) if group]
+    at_once = max(min(CONCURRENT_FITS, CONCURRENT_ORDERS // max(most, 1)), 1)
+    scored = union_all(concurrently(spark, predict, product(groups, range(folds)), at_most=at_once))
+    candidates = literal_frame(
+        spark, [(depth, data.count(TRAIN)) for depth in depths], "max_depth int, train_orders bigint"
     )
     best_first = Window.orderBy(F.desc_nulls_last("mean_roc_area"), "max_depth")
     return (
-        trials.join(_trial_scores(spark, grid, fit), "trial", "left")
+        candidates.join(ranking_scores(scored, LABEL, "late_probability", ["max_depth", "fold"]), "max_depth", "left")
         .groupBy("max_depth", "train_orders")
         .agg(
             F.avg("roc_area").alias("mean_roc_area"),

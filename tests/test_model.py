@@ -1,6 +1,7 @@
 """The late delivery model: its split, its held-out accuracy, and that saving or streaming changes no score."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -161,6 +162,18 @@ def test_tuning_saves_a_model_of_the_best_depth(spark, sample_data, data, target
     assert depth == load_model(spark, target.path("model")).stages[-1].getMaxDepth() == 4
 
 
+def test_depths_share_one_fit_per_fold_and_score_as_if_fitted_alone(spark, data):
+    settings = replace(QUICK, min_leaf_orders=3)
+
+    def search(depths):
+        return rows_of(experiments.depth_search(data, depths, 2, settings).drop("chosen"))
+
+    with patch.object(experiments, "fit_forest", wraps=experiments.fit_forest) as fits:
+        together = search([2, 5, 9])
+    assert [call.args[-1].max_depth for call in fits.call_args_list] == [9, 9]
+    assert together == [approx(row, rel=1e-12) for (row,) in concurrently(spark, search, [[2], [5], [9]])]
+
+
 def test_the_backtest_trains_only_on_outcomes_known_before_each_month(data):
     orders = data.orders.toArrow().to_pandas()
     bought = orders.order_purchase_timestamp.dt.to_period("M").dt.start_time
