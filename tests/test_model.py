@@ -98,6 +98,13 @@ def test_scores_depend_neither_on_layout_nor_on_test_rows_nor_on_saving(data, ou
     assert rows_of(predictions(unsaved, data.orders)) == rows_of(outputs.read(jobs.PREDICTIONS_TABLE))
 
 
+def test_predictions_are_exactly_mllibs_without_scoring_order_by_order(spark, data, outputs):
+    model = load_model(spark, outputs.path("model"))
+    expected = rows_of(with_risk(model, data.orders).select("order_id", "late_probability"))
+    with patch.object(model.stages[-1], "transform", side_effect=AssertionError("scored order by order")):
+        assert rows_of(predictions(model, data.orders).select("order_id", "late_probability")) == expected
+
+
 def test_the_saved_model_carries_the_median_distance(spark, sample_data, data, outputs):
     assert data.fill == approx(run_sql(sample_data, statement("median_order_distance"))["median"][0].as_py())
     model, unknown = load_model(spark, outputs.path("model")), data.orders.where("distance_km IS NULL")
